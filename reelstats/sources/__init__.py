@@ -11,7 +11,7 @@ from reelstats.sources.rating_lines import (
     parse_rating_lines,
     rating_line_fields,
 )
-from reelstats.sources.sinks import write_lines
+from reelstats.sources.sinks import save_table, write_lines
 from reelstats.sources.tables import read_lines_table, read_table, read_text_lines
 
 __all__ = [
@@ -25,5 +25,6 @@ __all__ = [
     "read_table",
     "read_text_lines",
     "read_titles",
+    "save_table",
     "write_lines",
 ]

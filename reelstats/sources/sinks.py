@@ -18,3 +18,13 @@ def write_lines(
     if order_by:
         out = out.orderBy(*order_by)
     out.select(out[line] if isinstance(line, str) else line).write.mode("errorifexists").text(path)
+
+
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new ``path`` and return the written table.
+
+    Later steps read the saved rows instead of recomputing them, and the lineage is
+    cut: losing an executor afterwards costs a re-read, not a recomputation.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
