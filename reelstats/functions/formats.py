@@ -13,8 +13,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from reelstats.session import ship_library
+
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal, quotes and escapes included."""
@@ -62,18 +65,27 @@ def _score_text_udf(values: pd.Series) -> pd.Series:
     return values.map(_float_text, na_action="ignore")
 
 
+def _ship() -> None:
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_library(active)
+
+
 def rating_value_text(rating: Column) -> Column:
     """A rating level as text: no decimal point when whole (``3``, ``-1``), else shortest (``3.5``)."""
+    _ship()
     return _rating_value_text_udf(rating.cast("double"))
 
 
 def mean_text(mean: Column) -> Column:
     """A double as the shortest round-trip decimal with at least one digit after the point (``2.0``)."""
+    _ship()
     return _mean_text_udf(mean.cast("double"))
 
 
 def score_text(score: Column) -> Column:
     """A 32-bit float as the shortest decimal that reads back as the same float (``4.8731623``, ``5.0``)."""
+    _ship()
     return _score_text_udf(score.cast("float"))
 
 

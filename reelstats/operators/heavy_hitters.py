@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.aggregates import movie_counts
 from reelstats.operators.ranking import top_k
 from reelstats.schema import MOVIE
+from reelstats.session import ship_library
 
 
 def _summaries(capacity: int):
@@ -59,6 +60,7 @@ def movie_count_estimates(valid: DataFrame, eps: float) -> DataFrame:
     """``(movie_id, n_ratings_est)`` for the ids that survive the summaries (underestimates)."""
     if eps == 0:
         return movie_counts(valid).withColumnRenamed("n_ratings", "n_ratings_est")
+    ship_library(valid.sparkSession)
     summaries = valid.select(MOVIE).mapInPandas(
         _summaries(capacity_for(eps)), schema=f"{MOVIE} long, n long"
     )

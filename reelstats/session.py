@@ -42,3 +42,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/reelstats/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Pandas functions run in Python worker processes, which import this package
+    by name. When it is not installed on the workers (a plain checkout run with
+    ``spark-submit``), a zip of the package is added with ``addPyFile``, as
+    ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="reelstats-code-"), "reelstats.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
