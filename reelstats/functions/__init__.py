@@ -11,6 +11,7 @@ from reelstats.functions.formats import (
 from reelstats.functions.numbers import decimal_number, whole_number
 from reelstats.functions.text import (
     ascii_only,
+    computed_once,
     drop_trailing_cr,
     split_dropping_trailing_empty,
     split_keep_empty,
@@ -19,6 +20,7 @@ from reelstats.functions.text import (
 
 __all__ = [
     "ascii_only",
+    "computed_once",
     "decimal_number",
     "drop_trailing_cr",
     "json_string",

@@ -11,26 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign and ASCII digits, nothing else.
-WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-# Sign, digits, optional fraction and exponent.
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# An optional sign and ASCII digits, nothing else (captured whole).
+WHOLE_NUMBER = r"\A([+-]?[0-9]+)\z"
+# Sign, digits, optional fraction and exponent (captured whole).
+DECIMAL_NUMBER = r"\A([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
 def whole_number(text: Column, bits: int = 64) -> Column:
-    """The bigint value of ``text`` when it is a whole number within ``bits`` signed bits, else null."""
-    value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
+    """The bigint value of ``text`` when it is a whole number within ``bits`` signed bits, else null.
+
+    Text that does not match the grammar extracts as the empty string, which
+    casts to null; a value outside the range also casts to null.
+    """
+    matched = F.regexp_extract(text, WHOLE_NUMBER, 1)
     if bits == 32:
-        value = F.when(value.between(INT32_MIN, INT32_MAX), value)
-    elif bits != 64:
-        raise ValueError("bits must be 32 or 64")
-    return value
+        return matched.try_cast("int").cast("bigint")
+    if bits == 64:
+        return matched.try_cast("bigint")
+    raise ValueError("bits must be 32 or 64")
 
 
 def decimal_number(text: Column) -> Column:
     """The double value of ``text`` when it is a finite decimal number, else null (NaN and infinity too)."""
-    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    value = F.regexp_extract(text, DECIMAL_NUMBER, 1).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)

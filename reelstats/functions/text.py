@@ -36,3 +36,14 @@ def ascii_only(text: Column) -> Column:
 def _literal(separator: str) -> str:
     special = set(r"\^$.|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in separator)
+
+
+def computed_once(expr: Column) -> Column:
+    """``expr`` as a generator output (one row out per row in).
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so an expensive split used by several parsed columns would be
+    re-evaluated inside the filter once per use. Filters on a generator's output
+    stay above it, so the expression is evaluated once per row.
+    """
+    return F.explode(F.array(expr))

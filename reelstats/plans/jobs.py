@@ -26,6 +26,7 @@ from reelstats.functions.formats import (
     padded_count,
     worst_movie_line,
 )
+from reelstats.functions.text import computed_once
 from reelstats.plans.analytics import MOVIE_RATING_VIEW, register_ratings_view, worst_movies_of
 from reelstats.schema import MOVIE, TITLE
 from reelstats.session import new_output_dir
@@ -41,8 +42,13 @@ def _raw_field_counts(
     lines: DataFrame, split: str, field: int, accept, key: str, out_dir: str
 ) -> DataFrame:
     """Count accepted lines per raw field text; rejected lines go to ``out_dir/rejected``."""
-    fields = rating_line_fields(F.col("line"), split)
+    fields = F.col("_fields")
     tagged = lines.select(
+        "source_file",
+        "line_no",
+        "line",
+        computed_once(rating_line_fields(F.col("line"), split)).alias("_fields"),
+    ).select(
         "source_file", "line_no", "line", F.get(fields, field).alias(key), F.size(fields).alias("_n")
     ).withColumn("_accepted", F.coalesce(accept(F.col("_n")), F.lit(False)))
     tagged.where(~F.col("_accepted")).select("source_file", "line_no", "line").write.mode(

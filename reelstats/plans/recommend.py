@@ -233,6 +233,10 @@ def _history(ratings: DataFrame, titles: DataFrame, user_id: int) -> DataFrame:
     return ops.with_titles(mine, titles).select(USER, MOVIE, TITLE, RATING, "ts")
 
 
+# A blank tab-separated field followed later by a non-blank one.
+MISALIGNED_LINE = r"(\A|\t)[^\S\t]*\t.*\S"
+
+
 def als_recommend_job(
     spark: SparkSession, data_dir: str, user_id: int = 1, more_than: int = 100, k: int = 20
 ) -> DataFrame:
@@ -254,10 +258,10 @@ def als_recommend_job(
         except Exception as err:
             if "SingularMatrixException" not in str(err):
                 raise
-            # An empty tab field collapses under white-space splitting, which moves
-            # the timestamp into the rating (about 1.6e9); with lambda = 0.01 the
+            # A blank tab-separated field collapses under white-space splitting, which
+            # moves the timestamp into the rating (about 1.6e9); with lambda = 0.01 the
             # solver cannot factor such rows. Train again without those lines.
-            aligned = lines.where(~F.col("line").contains("\t\t"))
+            aligned = lines.where(~F.col("line").rlike(MISALIGNED_LINE))
             ratings.unpersist()
             ratings = parse_rating_lines(aligned, "whitespace", "drop").rows.persist()
             log.warning("ALS failed on misaligned lines; retrained without lines holding an empty tab field")

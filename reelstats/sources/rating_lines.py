@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.numbers import decimal_number, whole_number
 from reelstats.functions.text import (
+    computed_once,
     drop_trailing_cr,
     split_dropping_trailing_empty,
     split_keep_empty,
@@ -123,8 +124,12 @@ def parse_rating_lines(
         shape_ok = F.col("_n") >= d.min_fields
 
     parsed = (
-        lines.select("source_file", "line_no", "line")
-        .withColumn("_fields", rating_line_fields(F.col("line"), d.split))
+        lines.select(
+            "source_file",
+            "line_no",
+            "line",
+            computed_once(rating_line_fields(F.col("line"), d.split)).alias("_fields"),
+        )
         .select(
             "source_file",
             "line_no",

@@ -24,21 +24,29 @@ def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as ``(source_file, line_no, line)``.
 
-    Files are read whole-file per task so that line numbers are exact; each
-    delivered file is one split. Line numbers come from a window per file, which
-    holds one file's lines, never the whole input.
+    Only ``\n`` ends a line, so a carriage return before it stays in the line.
+    Large files are split across tasks. Line numbers are exact without putting a
+    file in one task: rows of one file split are consecutive in its task, so each
+    row's place in its split plus the number of lines in the file's earlier
+    splits gives its line number. The offset table has one row per split.
     """
-    raw = (
-        spark.read.option("wholetext", False)
-        .option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("_order"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
-    by_file = Window.partitionBy("source_file").orderBy("_order")
-    return raw.select(
-        "source_file", F.row_number().over(by_file).cast("long").alias("line_no"), "line"
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    earlier = (
+        Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = splits.select(
+        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return raw.join(F.broadcast(offsets), ["source_file", "_block"]).select(
+        "source_file",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
+        "line",
     )

@@ -94,3 +94,24 @@ def test_padded_counts_order_numerically(spark):
     assert sorted(r.p for r in big.select(E.padded_count(F.col("n")).alias("p")).collect()) == [
         "00042", "123456", "99999"
     ]
+
+
+def test_text_files_get_exact_line_numbers(spark, tmp_path):
+    from reelstats.sources import read_text_lines
+
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    # Made-up delivered rating files for the test, one with Windows line endings.
+    (folder / "a.data").write_text("".join(f"{i}\t{i % 7}\t3\t100\n" for i in range(1, 5001)))
+    (folder / "b.data").write_bytes(b"1\t2\t3\t4\r\n5\t6\t7\t8\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_text_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    a = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith("a.data"))
+    assert a == [(i, f"{i}\t{i % 7}\t3\t100") for i in range(1, 5001)]
+    b = sorted((r.line_no, r.line) for r in rows if r.source_file.endswith("b.data"))
+    assert b == [(1, "1\t2\t3\t4\r"), (2, "5\t6\t7\t8\r")]
+    out = J.ratings_breakdown_java_files(spark, str(folder), new_output_dir(spark, "java-files"))
+    assert {r.rating_key: r.n_lines for r in out.collect()} == {"3": 5001, "7": 1}
