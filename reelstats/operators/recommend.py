@@ -166,6 +166,18 @@ def top_k_for_users(model: ALSModel, users: DataFrame, k: int = 20) -> DataFrame
     return recs.select(F.col(USER).cast("long").alias(USER), as_struct.alias("recommendations"))
 
 
+def flatten_recommendations(nested: DataFrame) -> DataFrame:
+    """``(user_id, rank, movie_id, score)`` rows from one nested list per user (rank from 1)."""
+    return nested.select(
+        USER, F.posexplode("recommendations").alias("_pos", "_rec")
+    ).select(
+        USER,
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col(f"_rec.{MOVIE}").alias(MOVIE),
+        F.col("_rec.score").alias("score"),
+    )
+
+
 def _block_count(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 

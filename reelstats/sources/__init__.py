@@ -12,10 +12,11 @@ from reelstats.sources.rating_lines import (
     rating_line_fields,
 )
 from reelstats.sources.sinks import save_table, write_lines
-from reelstats.sources.tables import read_lines_table, read_table, read_text_lines
+from reelstats.sources.tables import as_ratings, read_lines_table, read_table, read_text_lines
 
 __all__ = [
     "DIALECTS",
+    "as_ratings",
     "ParsedCatalogue",
     "ParsedLines",
     "parse_catalogue_lines",

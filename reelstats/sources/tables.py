@@ -16,6 +16,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def as_ratings(
+    df: DataFrame, user: str, movie: str, rating: str, ts: str | None = None
+) -> DataFrame:
+    """Records with any column names turned into the typed ratings table.
+
+    ``(user_id long, movie_id long, rating double, ts long)``; ``ts`` is null when
+    the records carry no timestamp. Values that do not convert become null, which
+    the validity rule then sets aside.
+    """
+    return df.select(
+        F.col(user).try_cast("long").alias("user_id"),
+        F.col(movie).try_cast("long").alias("movie_id"),
+        F.col(rating).try_cast("double").alias("rating"),
+        (F.col(ts).try_cast("long") if ts else F.lit(None).cast("long")).alias("ts"),
+    )
+
+
 def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered-lines table: ``source_file``, ``line_no`` (1-based) and ``line``."""
     return read_table(spark, data_dir, name).select("source_file", "line_no", "line")

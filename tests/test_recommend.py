@@ -151,3 +151,14 @@ def test_scored_ids_keep_their_types(spark, sf0001):
     assert R.score_popular_candidates(spark, sf0001, more_than=30).dtypes == [
         ("user_id", "bigint"), ("movie_id", "bigint"), ("score", "float")
     ]
+
+
+def test_flatten_nested_lists(spark, planted):
+    model, _, _ = planted
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    flat = rec.flatten_recommendations(rec.top_k_for_users(model, users, 4)).collect()
+    assert sorted((r.user_id, r.rank) for r in flat) == [(u, k) for u in (1, 2) for k in range(1, 5)]
+    by_user = {}
+    for r in sorted(flat, key=lambda r: (r.user_id, r.rank)):
+        by_user.setdefault(r.user_id, []).append(r.score)
+    assert all(scores == sorted(scores, reverse=True) for scores in by_user.values())
