@@ -9,11 +9,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats import operators as ops
 from reelstats.session import new_output_dir
 from reelstats.sources.movie_lines import read_titles
-from reelstats.sources.rating_lines import ParsedLines, parse_rating_lines
+from reelstats.sources.rating_lines import ParsedLines, classify_rating_lines, parse_rating_lines
 from reelstats.sources.tables import read_lines_table, read_table
 
 log = logging.getLogger(__name__)
@@ -162,3 +163,59 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     result.invalid.write.mode("errorifexists").parquet(out)
     log.info("ratings validation: %s, quarantine in %s", result.counts(), out)
     return result.valid
+
+
+LATE_DAYS = 30
+DELIVERY_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+
+RATING_DELIVERY_REPORT_SQL = _strict_sql(
+    """,
+per_line AS (SELECT source_file, line_no, count(*) AS copies,
+             bool_and(n = 4 AND user_id IS NOT NULL AND movie_id IS NOT NULL
+                      AND rating IS NOT NULL AND ts IS NOT NULL) AS accepted,
+             min(ts) AS ts
+             FROM typed GROUP BY source_file, line_no),
+dated AS (SELECT *, TRY_CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)
+                    AS delivery_date FROM per_line)
+SELECT source_file, delivery_date, sum(copies) AS n_rows, sum(copies - 1) AS n_repeated_rows,
+       sum(CASE WHEN accepted THEN 0 ELSE copies END) AS n_rejected,
+       sum(CASE WHEN accepted AND ts < (datediff('day', DATE '1970-01-01', delivery_date) - 30) * 86400
+                THEN copies ELSE 0 END) AS n_late,
+       min(CASE WHEN accepted THEN ts END) AS oldest_ts
+FROM dated GROUP BY source_file, delivery_date
+"""
+)
+
+
+def delivery_report(lines: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per delivered rating file: rows, repeated rows, rejected rows and late ratings.
+
+    ``delivery_date`` is the ``yyyy-mm-dd`` folder in the file's path. A rating is
+    late when its timestamp lies more than ``late_days`` before that date (UTC).
+    Rows sharing ``(source_file, line_no)`` are copies of one line: the second and
+    later copies count as repeated rows, and every copy counts in ``n_rows``,
+    ``n_rejected`` and ``n_late``. Lines are judged by the strict rule.
+    """
+    classified = classify_rating_lines(lines, "strict")
+    per_line = classified.groupBy("source_file", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.bool_and(F.col("reason").isNull()).alias("accepted"),
+        F.min("ts").alias("ts"),
+    )
+    delivery = F.try_to_date(F.regexp_extract("source_file", DELIVERY_DATE, 1), "yyyy-MM-dd")
+    cutoff = (F.unix_date(F.col("delivery_date")) - F.lit(late_days)) * F.lit(86400)
+    dated = per_line.withColumn("delivery_date", delivery)
+    return dated.groupBy("source_file", "delivery_date").agg(
+        F.sum("copies").alias("n_rows"),
+        F.sum(F.col("copies") - 1).alias("n_repeated_rows"),
+        F.sum(F.when(F.col("accepted"), 0).otherwise(F.col("copies"))).alias("n_rejected"),
+        F.sum(
+            F.when(F.col("accepted") & (F.col("ts") < cutoff), F.col("copies")).otherwise(0)
+        ).alias("n_late"),
+        F.min(F.when(F.col("accepted"), F.col("ts"))).alias("oldest_ts"),
+    )
+
+
+def rating_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor delivered rating files: per file, rows, redelivered copies, rejected lines, late ratings."""
+    return delivery_report(read_lines_table(spark, data_dir, "rating_lines"))

@@ -8,6 +8,7 @@ from reelstats.sources.movie_lines import (
 from reelstats.sources.rating_lines import (
     DIALECTS,
     ParsedLines,
+    classify_rating_lines,
     parse_rating_lines,
     rating_line_fields,
 )
@@ -17,6 +18,7 @@ from reelstats.sources.tables import as_ratings, read_lines_table, read_table, r
 __all__ = [
     "DIALECTS",
     "as_ratings",
+    "classify_rating_lines",
     "ParsedCatalogue",
     "ParsedLines",
     "parse_catalogue_lines",

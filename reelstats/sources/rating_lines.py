@@ -88,17 +88,10 @@ def rating_line_fields(line: Column, split: str) -> Column:
     raise ValueError(f"unknown split rule {split!r}")
 
 
-def parse_rating_lines(
-    lines: DataFrame, dialect: str = "strict", on_error: str = "fail"
-) -> ParsedLines:
-    """Typed ratings ``(user_id, movie_id, rating, ts)`` from ``(source_file, line_no, line)``.
-
-    One row per accepted line, repeats kept: a file delivered twice gives its rows twice.
-    """
+def classify_rating_lines(lines: DataFrame, dialect: str = "strict") -> DataFrame:
+    """Every line with its place, its typed fields and ``reason`` (null when the line is accepted)."""
     if dialect not in DIALECTS:
         raise ValueError(f"unknown dialect {dialect!r}; choose one of {sorted(DIALECTS)}")
-    if on_error not in ("fail", "drop"):
-        raise ValueError("on_error must be 'fail' or 'drop'")
     d = DIALECTS[dialect]
     fields = F.col("_fields")
     n = F.size(fields)
@@ -144,7 +137,21 @@ def parse_rating_lines(
             "reason",
             F.when(~shape_ok, F.lit(REJECT_FIELDS)).when(~numbers_ok, F.lit(REJECT_NUMBER)),
         )
+        .drop("_n")
     )
+    return parsed
+
+
+def parse_rating_lines(
+    lines: DataFrame, dialect: str = "strict", on_error: str = "fail"
+) -> ParsedLines:
+    """Typed ratings ``(user_id, movie_id, rating, ts)`` from ``(source_file, line_no, line)``.
+
+    One row per accepted line, repeats kept: a file delivered twice gives its rows twice.
+    """
+    if on_error not in ("fail", "drop"):
+        raise ValueError("on_error must be 'fail' or 'drop'")
+    parsed = classify_rating_lines(lines, dialect)
     if on_error == "fail":
         accepted = parsed.where(
             F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
