@@ -64,16 +64,20 @@ def train_als(
     max_iter: int = 5,
     reg_param: float = 0.01,
     seed: int = 42,
-    num_blocks: int = 10,
+    num_blocks: int | None = None,
     checkpoint_interval: int = 10,
 ) -> ALSModel:
     """Train explicit-feedback ALS on all valid rows (repeats count).
 
+    Each ALS iteration runs one task per user block and one per movie block, so
+    ``num_blocks`` defaults to the cluster's parallelism (at least MLlib's 10).
     The training rows are kept in memory and on disk while ALS iterates;
     factor checkpoints every ``checkpoint_interval`` iterations go to the shared
     checkpoint folder, which bounds the lineage a lost executor has to replay.
     """
     ensure_checkpoint_dir(valid.sparkSession)
+    if num_blocks is None:
+        num_blocks = max(10, valid.sparkSession.sparkContext.defaultParallelism)
     rows = checked_training_rows(valid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.limit(1).count() == 0:
