@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelstats.operators import recommend as rec
 from reelstats.plans import recommend as R
