@@ -119,21 +119,29 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(movies)
 
 
+def dot(u, m):
+    """Float dot product of two factor arrays, evaluated in the JVM."""
+    return F.aggregate(F.zip_with(u, m, lambda a, b: a * b), F.lit(0.0).cast("float"), lambda acc, x: acc + x)
+
+
 def score_pairs(model: ALSModel, pairs: DataFrame, cold_start: str = "nan") -> DataFrame:
     """``pairs`` with ``score`` (float), the dot product of the two factor vectors, unclipped.
 
     ``cold_start='nan'`` keeps pairs with an untrained user or movie with a NaN
-    score; ``'drop'`` leaves them out. Repeated pairs stay repeated.
+    score; ``'drop'`` leaves them out. Repeated pairs stay repeated. Ids of any
+    size are accepted (an id outside 32 bits is simply untrained).
     """
     if cold_start not in ("nan", "drop"):
         raise ValueError("cold_start must be 'nan' or 'drop'")
-    scorer = model.copy().setColdStartStrategy(cold_start).setPredictionCol("score")
-    scored = scorer.transform(pairs)
-    # MLlib hands the id columns back as 32-bit ints; restore the table's types.
-    for name, kind in pairs.dtypes:
-        if name in (USER, MOVIE):
-            scored = scored.withColumn(name, F.col(name).cast(kind))
-    return scored
+    how = "left" if cold_start == "nan" else "inner"
+    users = user_vectors(model).withColumnRenamed("features", "_user_vec")
+    movies = movie_vectors(model).withColumnRenamed("features", "_movie_vec")
+    joined = pairs.join(users, USER, how).join(movies, MOVIE, how)
+    score = F.when(
+        F.col("_user_vec").isNotNull() & F.col("_movie_vec").isNotNull(),
+        dot(F.col("_user_vec"), F.col("_movie_vec")),
+    ).otherwise(F.lit(float("nan")).cast("float"))
+    return joined.withColumn("score", score).select(*pairs.columns, "score")
 
 
 def popular_movies(valid: DataFrame, more_than: int) -> DataFrame:

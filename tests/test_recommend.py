@@ -161,3 +161,11 @@ def test_flatten_nested_lists(spark, planted):
     for r in sorted(flat, key=lambda r: (r.user_id, r.rank)):
         by_user.setdefault(r.user_id, []).append(r.score)
     assert all(scores == sorted(scores, reverse=True) for scores in by_user.values())
+
+
+def test_ids_beyond_32_bits_score_nan(spark, planted):
+    model, _, _ = planted
+    pairs = spark.createDataFrame([(2**40, 1), (1, 1)], "user_id long, movie_id long")
+    got = {(r.user_id, r.movie_id): r.score for r in rec.score_pairs(model, pairs).collect()}
+    assert math.isnan(got[(2**40, 1)]) and not math.isnan(got[(1, 1)])
+    assert [r.user_id for r in rec.score_pairs(model, pairs, "drop").collect()] == [1]
