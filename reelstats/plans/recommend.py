@@ -264,7 +264,7 @@ def als_recommend_job(
             aligned = lines.where(~F.col("line").rlike(MISALIGNED_LINE))
             ratings.unpersist()
             ratings = parse_rating_lines(aligned, "whitespace", "drop").rows.persist()
-            log.warning("ALS failed on misaligned lines; retrained without lines holding an empty tab field")
+            log.warning("ALS failed on misaligned lines; retraining without lines holding a blank tab field")
             model = cached_model(spark, ("aligned whitespace rating_lines", data_dir), ratings)
         _history(ratings, titles, user_id).write.mode("errorifexists").parquet(f"{out}/history")
         popular = rec.popular_movies(ratings, more_than)
