@@ -169,3 +169,54 @@ def test_ids_beyond_32_bits_score_nan(spark, planted):
     got = {(r.user_id, r.movie_id): r.score for r in rec.score_pairs(model, pairs).collect()}
     assert math.isnan(got[(2**40, 1)]) and not math.isnan(got[(1, 1)])
     assert [r.user_id for r in rec.score_pairs(model, pairs, "drop").collect()] == [1]
+
+
+def _factors(model):
+    users = {r.user_id: np.array(r.features, dtype=np.float32) for r in rec.user_vectors(model).collect()}
+    movies = {r.movie_id: np.array(r.features, dtype=np.float32) for r in rec.movie_vectors(model).collect()}
+    return users, movies
+
+
+def test_report_lines_and_nested_lists_follow_the_scores(spark, sf0001):
+    model = R.ratings_model(spark, sf0001)
+    users, movies = _factors(model)
+    titles = {r.movie_id: r.title for r in spark.read.parquet(f"{sf0001}/movies.parquet").collect()}
+    report = R.recommendation_report(spark, sf0001).orderBy("rank").collect()
+    for r in report:
+        assert r.line == f"{titles.get(r.movie_id) or 'null'} : {str(np.float32(r.score))}"
+    brute = sorted(((-float(users[1] @ m), mid) for mid, m in movies.items()))[:20]
+    assert [r.movie_id for r in report] == [mid for _, mid in brute]
+    nested = R.top_k_for_users(spark, sf0001).collect()
+    for row in nested:
+        listed = {x.movie_id for x in row.recommendations}
+        scores = [x.score for x in row.recommendations]
+        assert scores == sorted(scores, reverse=True) and len(listed) == len(scores) == min(20, len(movies))
+        outside = [float(users[row.user_id] @ m) for mid, m in movies.items() if mid not in listed]
+        assert not outside or max(outside) <= min(scores) + 1e-4
+
+
+def test_holdout_rows_and_folds(spark, sf0001):
+    valid = R.valid_ratings(spark, sf0001).collect()
+    held = [r for r in valid if (r.user_id + 3 * r.movie_id) % 7 == 0]
+    train = [r for r in valid if (r.user_id + 3 * r.movie_id) % 7 != 0]
+    tu, tm = {r.user_id for r in train}, {r.movie_id for r in train}
+    expected = sorted((r.user_id, r.movie_id, r.rating) for r in held if r.user_id in tu and r.movie_id in tm)
+    got = R.als_holdout_rmse(spark, sf0001).collect()
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in got) == expected
+    folds = R.als_five_fold_rmse(spark, sf0001).collect()
+    assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
+    assert sum(r.n_test for r in folds) == len(valid)
+    assert all(r.n_train + r.n_test == len(valid) and r.n_scored <= r.n_test for r in folds)
+
+
+def test_new_users_get_recommendations(spark, sf0001):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    extra = spark.read.parquet(f"{sf0001}/extra_ratings.parquet")
+    known = {r.user_id for r in ratings.where("user_id is not null").select("user_id").collect()}
+    new = {r.user_id for r in extra.where("rating is not null and not isnan(rating)").collect()} - known
+    rows = R.new_user_recommend_job(spark, sf0001).collect()
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r.user_id, []).append(r.rank)
+    assert set(per_user) == new
+    assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) == 20 for ranks in per_user.values())
