@@ -158,10 +158,14 @@ VALIDATE_RATINGS_SQL = (
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ratings; rows with missing ids or ratings go to a quarantine table, counts logged."""
-    result = ops.validate_ratings(read_table(spark, data_dir, "ratings"), on_error="drop")
+    ratings = read_table(spark, data_dir, "ratings")
+    result = ops.validate_ratings(ratings, on_error="drop")
     out = new_output_dir(spark, "ratings_quarantine")
     result.invalid.write.mode("errorifexists").parquet(out)
-    log.info("ratings validation: %s, quarantine in %s", result.counts(), out)
+    # Both counts come from Parquet footers: no second pass over the rows.
+    invalid = spark.read.parquet(out).count()
+    total = ratings.count()
+    log.info("ratings validation: %d valid, %d invalid, quarantine in %s", total - invalid, invalid, out)
     return result.valid
 
 
