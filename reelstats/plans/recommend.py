@@ -9,6 +9,7 @@ then shared by every query that scores with it.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -204,11 +205,18 @@ def als_five_fold_rmse(spark: SparkSession, data_dir: str, n_folds: int = FOLDS)
     movie were trained.
     """
     valid = valid_ratings(spark, data_dir).withColumn("fold", fold_of(n_folds))
-    scored_folds = []
-    for fold in range(n_folds):
+
+    def fit(fold: int) -> ALSModel:
         train = valid.where(F.col("fold") != fold).drop("fold")
+        return cached_model(spark, ("fold", fold, n_folds, data_dir), train)
+
+    # The fold models are independent; fit them concurrently, as MLlib's
+    # CrossValidator does with its ``parallelism`` setting.
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        models = list(pool.map(fit, range(n_folds)))
+    scored_folds = []
+    for fold, model in enumerate(models):
         test = valid.where(F.col("fold") == fold)
-        model = cached_model(spark, ("fold", fold, n_folds, data_dir), train)
         scored = rec.score_pairs(model, test.select(USER, MOVIE, RATING, "fold"), cold_start="drop")
         scored_folds.append(scored.select("fold", RATING, "score"))
     scored_all = scored_folds[0]
