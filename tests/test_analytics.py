@@ -124,3 +124,16 @@ def test_approx_top_movies_bound(spark, sf001):
     exact_top = A.most_rated(spark, sf001).collect()
     zero = A.most_rated_approx(spark, sf001, eps=0).collect()
     assert [tuple(r) for r in zero] == [tuple(r) for r in exact_top]
+
+
+def test_stats_scan_ratings_once(spark, sf0001):
+    df = A.movie_stats(spark, sf0001, more_than=10)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ratings.parquet") == 1
+    assert "Join" not in plan
+
+
+def test_histogram_shuffles_partial_counts(spark, sf0001):
+    plan = A.rating_histogram(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
