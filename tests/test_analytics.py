@@ -129,7 +129,7 @@ def test_approx_top_movies_bound(spark, sf001):
 def test_stats_scan_ratings_once(spark, sf0001):
     df = A.movie_stats(spark, sf0001, more_than=10)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("ratings.parquet") == 1
     assert "Join" not in plan
 
