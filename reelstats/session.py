@@ -17,8 +17,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder from the session's ``spark.checkpoint.dir``.
 
-    Falls back to the folder of an already set checkpoint directory. Raises when
-    neither is configured: a machine-local temporary folder is not safe on a cluster.
+    Falls back to the folder of an already set checkpoint directory. In local mode
+    with neither configured, a new temporary folder is used. On a cluster it raises
+    instead: a machine-local temporary folder is not reachable from every executor.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_KEY, None)
@@ -27,6 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        # One machine runs every task, so a private temporary folder is shared by all of them.
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="reelstats-shared-")
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError(
         f"{CHECKPOINT_KEY} is not set: point it at a folder every executor can reach"
     )
