@@ -169,7 +169,8 @@ def top_k_for_users(model: ALSModel, users: DataFrame, k: int = 20) -> DataFrame
 
     Uses MLlib's blocked recommender; among equal scores the choice is MLlib's.
     """
-    requested = users.select(F.col(USER).cast("int").alias(USER)).distinct()
+    # Ids outside 32 bits were never trained; they get no row, like any untrained user.
+    requested = users.where(_in_int32(USER)).select(F.col(USER).cast("int").alias(USER)).distinct()
     recs = model.recommendForUserSubset(requested, k)
     as_struct = F.transform(
         F.col("recommendations"),

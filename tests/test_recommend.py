@@ -220,3 +220,9 @@ def test_new_users_get_recommendations(spark, sf0001):
         per_user.setdefault(r.user_id, []).append(r.rank)
     assert set(per_user) == new
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) == 20 for ranks in per_user.values())
+
+
+def test_nested_lists_skip_ids_beyond_32_bits(spark, planted):
+    model, _, _ = planted
+    users = spark.createDataFrame([(2**40,), (3,)], "user_id long")
+    assert [r.user_id for r in rec.top_k_for_users(model, users, 3).collect()] == [3]
