@@ -13,7 +13,6 @@ other ids keep their row.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +45,22 @@ def merge_totals(current: DataFrame | None, batch_totals: DataFrame) -> DataFram
 
 
 class TotalsStore:
-    """Per-movie totals under ``root``: versioned snapshots plus a log of applied batches."""
+    """Per-movie totals under ``root``, one committed version per applied batch.
+
+    The id of the batch that produced a version is committed with it, so a batch
+    counts as applied exactly when its version is committed: a job that dies in
+    between leaves neither, and its rerun applies the batch once. One writer at a
+    time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = VersionedTable(spark, f"{self.root}/totals")
 
-    def _log_path(self) -> str:
-        return f"{self.root}/applied"
-
     def applied(self, batch_id: str) -> bool:
-        try:
-            log = self.spark.read.parquet(self._log_path())
-        except AnalysisException:
-            return False
-        return log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        notes = self.table.notes()
+        return notes is not None and notes.where(F.col("note") == batch_id).limit(1).count() > 0
 
     def totals(self) -> DataFrame | None:
         return self.table.read()
@@ -74,11 +73,7 @@ class TotalsStore:
         current_version = self.table.latest_version()
         version = 0 if current_version is None else current_version + 1
         merged = merge_totals(self.table.read(current_version), movie_totals(valid_batch))
-        written = self.table.write(merged, version)
-        self.spark.createDataFrame([(batch_id, version)], "batch_id string, version long").write.mode(
-            "append"
-        ).parquet(self._log_path())
-        return written
+        return self.table.write(merged, version, note=batch_id)
 
 
 def upsert_catalogue(movies: DataFrame, catalogue_lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -82,3 +82,34 @@ def ops_upsert(movies, lines):
     from reelstats.operators.merge import upsert_catalogue
 
     return upsert_catalogue(movies, lines)
+
+
+def test_versions_survive_an_unfinished_write(spark):
+    from reelstats.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, new_output_dir(spark, "versions"))
+    assert table.latest_version() is None and table.read() is None
+    for v in range(6):
+        table.write(spark.createDataFrame([(v,)], "x long"), v)
+    assert table.latest_version() == 5
+    # Data of a version whose marker never landed (a job that died) is ignored.
+    spark.createDataFrame([(99,)], "x long").write.parquet(table.version_path(6))
+    assert table.latest_version() == 5
+    assert [r.x for r in table.read().collect()] == [5]
+    table.write(spark.createDataFrame([(6,)], "x long"), 6)
+    assert table.latest_version() == 6 and [r.x for r in table.read().collect()] == [6]
+
+
+def test_batch_counts_once_after_a_crash_before_commit(spark):
+    store = TotalsStore(spark, new_output_dir(spark, "totals-crash"))
+    first = spark.createDataFrame([(1, 10, 4.0, 1)], SCHEMA)
+    batch = spark.createDataFrame([(2, 10, 2.0, 1)], SCHEMA)
+    store.apply(first, batch_id="first")
+    # A run that died after writing version 1's data but before committing it.
+    spark.createDataFrame([(10, 999.0, 99, 1.0)], "movie_id long, rating_sum double, n_ratings long, avg_rating double").write.parquet(
+        store.table.version_path(1)
+    )
+    assert not store.applied("second")
+    totals = store.apply(batch, batch_id="second")
+    assert [tuple(r) for r in totals.collect()] == [(10, 6.0, 2, 3.0)]
+    assert [tuple(r) for r in store.apply(batch, batch_id="second").collect()] == [(10, 6.0, 2, 3.0)]
