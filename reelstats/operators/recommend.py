@@ -195,7 +195,31 @@ def _block_count(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
-def _block_top_k(k: int):
+SCORE_CHUNK_USERS = 512
+
+
+def _best_in_chunk(u: np.ndarray, m: np.ndarray, movie_ids: np.ndarray, k: int):
+    """Indices (into ``movie_ids``) and scores of each user's k best movies, ties by lower id.
+
+    ``movie_ids`` must be sorted ascending.
+    """
+    scores = u @ m.T
+    scores[~np.isfinite(scores)] = -np.inf
+    n_movies = len(movie_ids)
+    if k < n_movies:
+        picked = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    else:
+        picked = np.broadcast_to(np.arange(n_movies), (len(u), n_movies)).copy()
+    kth = np.take_along_axis(scores, picked, axis=1).min(axis=1)
+    crowded = np.nonzero((scores >= kth[:, None]).sum(axis=1) > k)[0]
+    for row in crowded:
+        # Equal scores straddle the cut: keep the lowest movie ids among them.
+        idx = np.nonzero(scores[row] >= kth[row])[0]
+        picked[row] = idx[np.lexsort((movie_ids[idx], -scores[row, idx]))][:k]
+    return picked, np.take_along_axis(scores, picked, axis=1)
+
+
+def _block_top_k(k: int, chunk_users: int):
     empty = pd.DataFrame(
         {USER: pd.Series(dtype="int64"), MOVIE: pd.Series(dtype="int64"), "score": pd.Series(dtype="float32")}
     )
@@ -206,32 +230,25 @@ def _block_top_k(k: int):
         user_ids = users[USER].to_numpy(dtype=np.int64)
         order = np.argsort(movies[MOVIE].to_numpy(dtype=np.int64), kind="stable")
         movie_ids = movies[MOVIE].to_numpy(dtype=np.int64)[order]
-        u = np.vstack(users["features"].to_numpy()).astype(np.float32)
+        u_all = np.vstack(users["features"].to_numpy()).astype(np.float32)
         m = np.vstack(movies["features"].to_numpy()).astype(np.float32)[order]
-        scores = u @ m.T
-        scores[~np.isfinite(scores)] = -np.inf
-        n_movies = len(movie_ids)
-        kk = min(k, n_movies)
-        if kk < n_movies:
-            picked = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        else:
-            picked = np.broadcast_to(np.arange(n_movies), (len(user_ids), n_movies)).copy()
-        kth = np.take_along_axis(scores, picked, axis=1).min(axis=1)
-        crowded = np.nonzero((scores >= kth[:, None]).sum(axis=1) > kk)[0]
-        for row in crowded:
-            # Equal scores straddle the cut: keep the lowest movie ids among them.
-            idx = np.nonzero(scores[row] >= kth[row])[0]
-            picked[row] = idx[np.lexsort((movie_ids[idx], -scores[row, idx]))][:kk]
-        top_scores = np.take_along_axis(scores, picked, axis=1)
-        top_ids = movie_ids[picked]
-        keep = np.isfinite(top_scores)
-        return pd.DataFrame(
-            {
-                USER: np.repeat(user_ids, kk)[keep.ravel()],
-                MOVIE: top_ids[keep],
-                "score": top_scores[keep].astype(np.float32),
-            }
-        )
+        kk = min(k, len(movie_ids))
+        parts = []
+        # Users are scored a chunk at a time, so memory stays at a chunk of scores.
+        for start in range(0, len(user_ids), chunk_users):
+            stop = start + chunk_users
+            picked, top = _best_in_chunk(u_all[start:stop], m, movie_ids, kk)
+            keep = np.isfinite(top)
+            parts.append(
+                pd.DataFrame(
+                    {
+                        USER: np.repeat(user_ids[start:stop], kk)[keep.ravel()],
+                        MOVIE: movie_ids[picked][keep],
+                        "score": top[keep].astype(np.float32),
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True)
 
     return score_block
 
@@ -242,6 +259,7 @@ def recommend(
     k: int = 20,
     users_per_block: int = USERS_PER_BLOCK,
     movies_per_block: int = MOVIES_PER_BLOCK,
+    chunk_users: int = SCORE_CHUNK_USERS,
 ) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: each user's k best movies, ties by movie id.
 
@@ -273,7 +291,7 @@ def recommend(
     partial = (
         users.groupBy("ub", "mb")
         .cogroup(movies.groupBy("ub", "mb"))
-        .applyInPandas(_block_top_k(k), schema=SCORED_SCHEMA)
+        .applyInPandas(_block_top_k(k, chunk_users), schema=SCORED_SCHEMA)
     )
     best = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(MOVIE))
     return (

@@ -226,3 +226,15 @@ def test_nested_lists_skip_ids_beyond_32_bits(spark, planted):
     model, _, _ = planted
     users = spark.createDataFrame([(2**40,), (3,)], "user_id long")
     assert [r.user_id for r in rec.top_k_for_users(model, users, 3).collect()] == [3]
+
+
+def test_top_k_chunks_give_the_same_ranking(spark):
+    rng = np.random.default_rng(3)
+    users = [(int(u), [float(x) for x in rng.normal(size=4)]) for u in range(1, 301)]
+    movies = [(int(m), [float(x) for x in rng.normal(size=4)]) for m in range(1, 80)]
+    uv, mv = _vectors(spark, "user_id", users), _vectors(spark, "movie_id", movies)
+    whole = sorted(tuple(r) for r in rec.recommend(uv, mv, k=5).collect())
+    chunked = sorted(
+        tuple(r) for r in rec.recommend(uv, mv, k=5, users_per_block=1000, chunk_users=7).collect()
+    )
+    assert whole == chunked and len(whole) == 300 * 5
