@@ -13,7 +13,14 @@ from reelstats.sources.rating_lines import (
     rating_line_fields,
 )
 from reelstats.sources.sinks import save_table, write_lines
-from reelstats.sources.tables import as_ratings, read_lines_table, read_table, read_text_lines
+from reelstats.sources.tables import (
+    as_ratings,
+    read_lines_table,
+    read_ratings_files,
+    read_table,
+    read_text_lines,
+    read_titles_files,
+)
 
 __all__ = [
     "DIALECTS",
@@ -25,9 +32,11 @@ __all__ = [
     "parse_rating_lines",
     "rating_line_fields",
     "read_lines_table",
+    "read_ratings_files",
     "read_table",
     "read_text_lines",
     "read_titles",
+    "read_titles_files",
     "save_table",
     "write_lines",
 ]

@@ -67,3 +67,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
         "line",
     )
+
+
+def read_ratings_files(spark: SparkSession, path: str, dialect: str = "strict", on_error: str = "fail"):
+    """Typed ratings from delivered rating files under ``path`` (see ``sources.rating_lines``).
+
+    Returns the ``ParsedLines`` of the files: accepted rows and rejected lines.
+    """
+    from reelstats.sources.rating_lines import parse_rating_lines
+
+    return parse_rating_lines(read_text_lines(spark, path), dialect, on_error)
+
+
+def read_titles_files(spark: SparkSession, path: str, ascii: bool = False) -> DataFrame:
+    """``(movie_id, title)`` from delivered catalogue files under ``path``; the latest line per id wins."""
+    from reelstats.sources.movie_lines import read_titles
+
+    return read_titles(read_text_lines(spark, path), ascii=ascii)
