@@ -89,8 +89,18 @@ def score_text(score: Column) -> Column:
     return _score_text_udf(score.cast("float"))
 
 
+def _pad(text: Column, width: int, left: bool) -> Column:
+    """Pad to ``width`` characters (code points) with spaces; longer text stays whole."""
+    size = F.greatest(F.lit(width), F.length(text))
+    return F.lpad(text, size, " ") if left else F.rpad(text, size, " ")
+
+
 def worst_movie_line(movie_id: Column, title: Column, mean: Column) -> Column:
     """Fixed-width report line: id right-aligned in 10, two spaces, title padded to 80 (never cut), `` : `` and the mean."""
-    return F.format_string(
-        "%10d  %-80s : %s", movie_id, F.coalesce(title, F.lit("null")), mean_text(mean)
+    return F.concat(
+        _pad(movie_id.cast("string"), 10, left=True),
+        F.lit("  "),
+        _pad(F.coalesce(title, F.lit("null")), 80, left=False),
+        F.lit(" : "),
+        mean_text(mean),
     )

@@ -126,3 +126,18 @@ def test_ascii_and_json(spark):
     import json
 
     assert [json.loads(r.j) for r in rows] == ["Café Harbor", 'say "hi"\\', "plain"]
+
+
+def test_report_line_pads_by_characters_and_never_cuts(spark):
+    from reelstats.functions import worst_movie_line
+
+    # Made-up titles: one beyond the basic plane, one longer than the column.
+    long_title = "L" * 95
+    df = spark.createDataFrame(
+        [(7, "Ünïcode 🎬 Film", 2.0), (12345678901, long_title, 1.5), (3, None, 3.25)],
+        "movie_id long, title string, mean double",
+    )
+    lines = [r.l for r in df.select(worst_movie_line(F.col("movie_id"), F.col("title"), F.col("mean")).alias("l")).collect()]
+    assert lines[0] == f"{7:>10}  {'Ünïcode 🎬 Film':<80} : 2.0"
+    assert lines[1] == f"12345678901  {long_title} : 1.5"
+    assert lines[2] == f"{3:>10}  {'null':<80} : 3.25"
