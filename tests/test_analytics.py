@@ -137,3 +137,43 @@ def test_stats_scan_ratings_once(spark, sf0001):
 def test_histogram_shuffles_partial_counts(spark, sf0001):
     plan = A.rating_histogram(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (A.ratings_with_titles, A.RATINGS_WITH_TITLES_SQL),
+        (A.target_user_histories, A.TARGET_USER_HISTORIES_SQL),
+        (A.worst_movies, A.WORST_MOVIES_SQL),
+    ],
+    ids=["ratings_with_titles", "target_user_histories", "worst_movies"],
+)
+def test_shuffle_join_path_when_nothing_is_small(spark, sf001, query, sql):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = query(spark, sf001)
+        got = rows_of(df)
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert got == oracle_rows(sf001, sql)
+    if query is not A.worst_movies:
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_hot_movie_holding_a_third_of_rows(spark):
+    # Made-up ratings where one movie holds a third of all rows.
+    rows = [(u, 1, 4.0, 0) for u in range(3000)] + [(u, 2 + u % 50, 3.0, 0) for u in range(6000)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").repartition(16)
+    movies = spark.createDataFrame([(1, "Hot"), (2, "Two")], "movie_id long, title string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        titled = ops.with_titles(ops.valid_ratings(ratings), movies)
+        counts = {r.movie_id: r.n for r in titled.groupBy("movie_id").agg(F.count("*").alias("n")).collect()}
+        titles = {r.movie_id: r.title for r in titled.select("movie_id", "title").distinct().collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert counts[1] == 3000 and sum(counts.values()) == 9000
+    assert titles[1] == "Hot" and titles[2] == "Two" and titles[3] is None
