@@ -45,24 +45,26 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are split across tasks. Line numbers are exact without putting a
     file in one task: rows of one file split are consecutive in its task, so each
     row's place in its split plus the number of lines in the file's earlier
-    splits gives its line number. The offset table has one row per split.
+    splits gives its line number. The offset table has one row per split, keyed
+    by a 64-bit hash of the file path.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("source_file", "_block").agg(
+    # One row of four longs per split: the broadcast grows with the number of
+    # splits, not with the data or the length of file paths.
+    splits = raw.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
-    earlier = (
-        Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["source_file", "_block"]).select(
+    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
         "source_file",
         (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
         "line",
