@@ -3,6 +3,7 @@
 from reelstats.streaming.ratings_stream import (
     file_stream,
     ingest_rating_lines,
+    keep_daily_movie_totals,
     keep_movie_totals,
     keep_rating_histogram,
     keep_worst_movies,
@@ -11,6 +12,7 @@ from reelstats.streaming.ratings_stream import (
 __all__ = [
     "file_stream",
     "ingest_rating_lines",
+    "keep_daily_movie_totals",
     "keep_movie_totals",
     "keep_rating_histogram",
     "keep_worst_movies",
