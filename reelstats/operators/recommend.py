@@ -7,14 +7,15 @@ rated). This module adds what the recommender jobs need around it:
 * ``train_als`` checks its input first: ids outside 32 bits fail the job with a
   clear message (the check is a filter on the training rows, so it runs in the
   same pass as training), empty input raises before training.
-* ``score_pairs`` keeps unknown ids as NaN, or drops them.
+* ``score_pairs`` joins requested pairs to the factor tables and takes the dot
+  product in the JVM; unknown ids (of any size) score NaN, or are dropped.
 * ``recommend`` ranks the k best movies per user exactly: highest score first,
   ties by ``movie_id``, NaN never ranked. Users and movies are hashed into
   blocks of bounded size; each (user block, movie block) pair is one cogroup
   task that scores its block with one matrix product and keeps the k best per
-  user; a window then keeps the k best per user over that user's blocks. No
-  row per (user, movie) pair is ever materialised, and no task holds more
-  than one block pair.
+  user, a chunk of users at a time; a window then keeps the k best per user
+  over that user's blocks. No row per (user, movie) pair is ever
+  materialised, and no task holds more than one block pair.
 * ``top_k_for_users`` is MLlib's own blocked ``recommendForUserSubset``,
   returning one nested row per user (ties in any order).
 """
@@ -22,6 +23,7 @@ rated). This module adds what the recommender jobs need around it:
 from __future__ import annotations
 
 import math
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -35,6 +37,7 @@ from reelstats.session import ensure_checkpoint_dir, ship_library
 
 USERS_PER_BLOCK = 4096
 MOVIES_PER_BLOCK = 4096
+SCORE_CHUNK_USERS = 512
 SCORED_SCHEMA = f"{USER} long, {MOVIE} long, score float"
 
 
@@ -195,8 +198,6 @@ def _block_count(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
-SCORE_CHUNK_USERS = 512
-
 
 def _best_in_chunk(u: np.ndarray, m: np.ndarray, movie_ids: np.ndarray, k: int):
     """Indices (into ``movie_ids``) and scores of each user's k best movies, ties by lower id.
