@@ -177,3 +177,19 @@ def test_hot_movie_holding_a_third_of_rows(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert counts[1] == 3000 and sum(counts.values()) == 9000
     assert titles[1] == "Hot" and titles[2] == "Two" and titles[3] is None
+
+
+def test_a_pair_rated_twice_counts_twice(spark):
+    ratings = _ratings(spark, [(1, 5, 3.0, 1), (1, 5, 4.0, 2), (2, 6, 1.0, 1)])
+    counts = {r.movie_id: r.n_ratings for r in ops.movie_counts(ops.valid_ratings(ratings)).collect()}
+    assert counts == {5: 2, 6: 1}
+    stats = {r.movie_id: r.avg_rating for r in ops.movie_stats(ops.valid_ratings(ratings)).collect()}
+    assert stats[5] == 3.5
+
+
+def test_empty_ratings_give_empty_results(spark):
+    empty = ops.valid_ratings(_ratings(spark, []))
+    assert ops.rating_histogram(empty).count() == 0
+    assert ops.with_position(ops.movie_counts(empty), [F.col("n_ratings"), F.col("movie_id")]).count() == 0
+    assert A.worst_movies_of(empty, None).count() == 0
+    assert ops.top_k(ops.movie_counts(empty), 5, [F.col("n_ratings")]).count() == 0
