@@ -17,7 +17,8 @@ from reelstats.sources.tables import read_table
 
 MOVIE_RATING_VIEW = "movie_rating"
 
-_VALID = (
+# The valid rows of ratings as a SQL common table expression named ``valid``.
+VALID_RATINGS_CTE = (
     "valid AS (SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL "
     "AND rating IS NOT NULL AND NOT isnan(rating))"
 )
@@ -33,7 +34,7 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_HISTOGRAM_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT rating, count(*) AS n_ratings FROM valid GROUP BY rating
 """
 
@@ -44,7 +45,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_POPULARITY_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT movie_id, count(*) AS n_ratings,
        row_number() OVER (ORDER BY count(*), movie_id) AS position
 FROM valid GROUP BY movie_id
@@ -58,7 +59,7 @@ def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_RATED_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, movie_id) AS INTEGER) AS rank,
        movie_id, count(*) AS n_ratings
 FROM valid GROUP BY movie_id
@@ -74,7 +75,7 @@ def most_rated(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 FREQUENTLY_RATED_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*), movie_id) AS INTEGER) AS rank,
        movie_id, count(*) AS n_ratings
 FROM valid GROUP BY movie_id HAVING count(*) > 10
@@ -93,7 +94,7 @@ def frequently_rated(
 
 
 MOVIE_STATS_SQL = f"""
-WITH {_VALID},
+WITH {VALID_RATINGS_CTE},
 counts AS (SELECT movie_id, count(*) AS n_ratings FROM valid GROUP BY movie_id),
 means AS (SELECT movie_id, avg(rating) AS avg_rating FROM valid GROUP BY movie_id)
 SELECT counts.movie_id, n_ratings, avg_rating FROM counts JOIN means USING (movie_id)
@@ -122,7 +123,7 @@ def worst_movies_of(
 
 
 WORST_MOVIES_SQL = f"""
-WITH {_VALID},
+WITH {VALID_RATINGS_CTE},
 stats AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating
           FROM valid GROUP BY movie_id HAVING count(*) > 10),
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY avg_rating, movie_id) AS INTEGER) AS rank, *
@@ -140,7 +141,7 @@ def worst_movies(
 
 
 USER_RATINGS_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT valid.user_id, valid.movie_id, movies.title, valid.rating, valid.ts
 FROM valid LEFT JOIN movies USING (movie_id) WHERE valid.user_id = 1
 """
@@ -153,7 +154,7 @@ def user_ratings(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFr
 
 
 MOVIE_TOTALS_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT movie_id, sum(rating) AS rating_sum, count(*) AS n_ratings,
        sum(rating) / count(*) AS avg_rating
 FROM valid GROUP BY movie_id
@@ -174,7 +175,7 @@ def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATINGS_WITH_TITLES_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT valid.user_id, valid.movie_id, valid.rating, valid.ts, movies.title
 FROM valid LEFT JOIN movies USING (movie_id)
 """
@@ -187,7 +188,7 @@ def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_STATS_WITH_TITLES_SQL = f"""
-WITH {_VALID},
+WITH {VALID_RATINGS_CTE},
 stats AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating
           FROM valid GROUP BY movie_id)
 SELECT stats.movie_id, movies.title, n_ratings, avg_rating,
@@ -207,7 +208,7 @@ def movie_stats_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FREQUENTLY_RATED_SQL_VIEW_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT movie_id, count(movie_id) AS rating_count FROM valid
 GROUP BY movie_id HAVING count(movie_id) > 10
 """
@@ -230,7 +231,7 @@ def frequently_rated_sql(spark: SparkSession, data_dir: str, more_than: int = 10
 
 
 TARGET_USER_HISTORIES_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT valid.user_id, valid.movie_id, movies.title, valid.rating, valid.ts
 FROM valid LEFT JOIN movies USING (movie_id)
 WHERE valid.user_id IN (SELECT user_id FROM target_users)
@@ -265,7 +266,7 @@ def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-VALIDATE_RATINGS_SQL = f"WITH {_VALID} SELECT user_id, movie_id, rating, ts FROM valid"
+VALIDATE_RATINGS_SQL = f"WITH {VALID_RATINGS_CTE} SELECT user_id, movie_id, rating, ts FROM valid"
 
 
 def most_rated_approx(

@@ -18,7 +18,7 @@ from reelstats.functions.formats import (
     rating_value_text,
     worst_movie_line,
 )
-from reelstats.plans.analytics import _VALID, valid_ratings
+from reelstats.plans.analytics import VALID_RATINGS_CTE, valid_ratings, worst_movies_of
 from reelstats.schema import MOVIE, RATING, TITLE
 from reelstats.session import new_output_dir
 from reelstats.sources.sinks import save_table, write_lines
@@ -57,7 +57,7 @@ _VALUE_TEXT_SQL = (
 )
 
 WRITE_RATING_PAIRS_TSV_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT {_VALUE_TEXT_SQL} || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM valid GROUP BY rating
 """
 
@@ -70,7 +70,7 @@ def write_rating_pairs_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_JSON_PAIRS_SQL = f"""
-WITH {_VALID}
+WITH {VALID_RATINGS_CTE}
 SELECT '"' || {_VALUE_TEXT_SQL} || '"' || chr(9) || CAST(count(*) AS VARCHAR) AS line
 FROM valid GROUP BY rating
 """
@@ -84,7 +84,7 @@ def write_json_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PADDED_POPULARITY_LINES_SQL = f"""
-WITH {_VALID},
+WITH {VALID_RATINGS_CTE},
 counts AS (SELECT movie_id, count(*) AS n_ratings FROM valid GROUP BY movie_id)
 SELECT movie_id, n_ratings, row_number() OVER (ORDER BY n_ratings, movie_id) AS position,
        '"' || CAST(movie_id AS VARCHAR) || '"' || chr(9) || '"' || printf('%05d', n_ratings) || '"' AS line
@@ -115,8 +115,6 @@ def worst_movies_lines(
     valid: DataFrame, movies: DataFrame | None, more_than: int = 10, k: int = 100
 ) -> DataFrame:
     """``(rank, movie_id, title, n_ratings, avg_rating, line)`` with fixed-width report lines."""
-    from reelstats.plans.analytics import worst_movies_of
-
     ranked = worst_movies_of(valid, movies, more_than, k)
     return ranked.withColumn("line", worst_movie_line(F.col(MOVIE), F.col(TITLE), F.col("avg_rating")))
 
