@@ -277,16 +277,18 @@ def recommend(
     ship_library(spark)
     ub = _block_count(n_users, users_per_block)
     mb = _block_count(n_movies, movies_per_block)
+    # Both sides must carry the block keys with the same type (int), or the
+    # cogroup hashes them differently and block pairs never meet.
     users = user_vecs.select(
         USER,
         "features",
-        F.pmod(F.xxhash64(USER), F.lit(ub)).alias("ub"),
+        F.pmod(F.xxhash64(USER), F.lit(ub)).cast("int").alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(mb - 1))).alias("mb"),
     )
     movies = movie_vecs.select(
         MOVIE,
         "features",
-        F.pmod(F.xxhash64(MOVIE), F.lit(mb)).alias("mb"),
+        F.pmod(F.xxhash64(MOVIE), F.lit(mb)).cast("int").alias("mb"),
         F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ub"),
     )
     partial = (

@@ -238,3 +238,28 @@ def test_top_k_chunks_give_the_same_ranking(spark):
         tuple(r) for r in rec.recommend(uv, mv, k=5, users_per_block=1000, chunk_users=7).collect()
     )
     assert whole == chunked and len(whole) == 300 * 5
+
+
+def test_many_blocks_serve_every_user(spark):
+    rng = np.random.default_rng(11)
+    users = [(int(u), [float(x) for x in rng.normal(size=3)]) for u in range(1, 501)]
+    movies = [(int(m), [float(x) for x in rng.normal(size=3)]) for m in range(1000, 1200)]
+    got = rec.recommend(
+        _vectors(spark, "user_id", users), _vectors(spark, "movie_id", movies), k=6,
+        users_per_block=37, movies_per_block=23,
+    ).collect()
+    want = []
+    for u, uf in users:
+        uf32 = np.array(uf, dtype=np.float32)
+        scored = sorted((-float(uf32 @ np.array(mf, dtype=np.float32)), m) for m, mf in movies)
+        want += [(u, i + 1, m) for i, (_, m) in enumerate(scored[:6])]
+    assert sorted((r.user_id, r.rank, r.movie_id) for r in got) == sorted(want)
+
+
+def test_all_users_get_k_rows(spark, sf001):
+    model = R.ratings_model(spark, sf001)
+    n_users = rec.user_vectors(model).count()
+    ranked = rec.recommend(rec.user_vectors(model), rec.movie_vectors(model), 20, users_per_block=300, movies_per_block=400)
+    counts = ranked.groupBy("user_id").count()
+    assert counts.count() == n_users
+    assert counts.where("count != 20").count() == 0
