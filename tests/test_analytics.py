@@ -75,6 +75,7 @@ def test_rebuilt_worst_ten(spark):
 
 
 def test_threshold_is_strict_and_nulls_left_out(spark):
+    # Made-up ratings around the threshold.
     rows = [(u, 1, 1.0, None) for u in range(10)] + [(u, 2, 2.0, 5) for u in range(11)]
     # Odd rows made up for the test: missing ids, a missing rating and a NaN rating.
     rows += [(None, 2, 1.0, 1), (1, None, 1.0, 1), (1, 2, None, 1), (1, 2, float("nan"), 1)]
@@ -84,6 +85,7 @@ def test_threshold_is_strict_and_nulls_left_out(spark):
 
 
 def test_missing_title_keeps_row(spark):
+    # Made-up ratings and a one-title catalogue.
     ratings = _ratings(spark, [(1, 5, 3.0, 1), (2, 5, 4.0, 1), (1, 6, 2.0, 1)])
     movies = spark.createDataFrame([(6, "Known (1999)")], "movie_id long, title string")
     out = A.worst_movies_of(ops.valid_ratings(ratings), movies, 0, 10).collect()
@@ -180,6 +182,7 @@ def test_hot_movie_holding_a_third_of_rows(spark):
 
 
 def test_a_pair_rated_twice_counts_twice(spark):
+    # Made-up ratings: user 1 rates movie 5 twice.
     ratings = _ratings(spark, [(1, 5, 3.0, 1), (1, 5, 4.0, 2), (2, 6, 1.0, 1)])
     counts = {r.movie_id: r.n_ratings for r in ops.movie_counts(ops.valid_ratings(ratings)).collect()}
     assert counts == {5: 2, 6: 1}

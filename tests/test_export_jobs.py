@@ -74,6 +74,7 @@ def test_ordered_lines_and_refusal(spark):
 
 
 def test_histogram_line_forms(spark):
+    # Made-up ratings.
     ratings = spark.createDataFrame(
         [(1, 1, 3.0, 1), (1, 2, 3.5, 1), (2, 2, -1.0, 1), (3, 3, 3.0, 1)],
         "user_id long, movie_id long, rating double, ts long",
@@ -85,6 +86,7 @@ def test_histogram_line_forms(spark):
 
 
 def test_padded_counts_order_numerically(spark):
+    # Made-up ratings: movie 17 rated 42 times, movie 18 three times.
     ratings = spark.createDataFrame(
         [(1, 17, 1.0, 1)] * 42 + [(1, 18, 1.0, 1)] * 3, "user_id long, movie_id long, rating double, ts long"
     )

@@ -29,6 +29,7 @@ SCHEMA = "user_id long, movie_id long, rating double, ts long"
 
 
 def test_batch_applied_once(spark):
+    # Made-up ratings.
     store = TotalsStore(spark, new_output_dir(spark, "totals-test"))
     first = spark.createDataFrame([(1, 10, 4.0, 1), (2, 10, 2.0, 1), (1, 11, 5.0, 1)], SCHEMA)
     batch = spark.createDataFrame([(3, 10, 3.0, 2), (3, 12, 1.0, 2), (3, 12, 1.0, 2)], SCHEMA)
@@ -53,6 +54,7 @@ def test_totals_are_mergeable(spark, sf0001):
 
 
 def test_catalogue_latest_valid_line_wins(spark):
+    # Made-up catalogue rows and delivered lines.
     movies = spark.createDataFrame(
         [(1, "Old One (1990)", None, None, None, [0] * 19), (2, "Two (1991)", None, None, "u", [1] + [0] * 18)],
         "movie_id long, title string, release_date date, video_release_date date, url string, genre_flags array<tinyint>",
