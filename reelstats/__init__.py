@@ -12,6 +12,8 @@ Layout:
   merges into stored tables, and the factor-model recommender.
 * ``plans``     - the end-to-end queries, each a function of ``(spark, data_dir)``.
 * ``streaming`` - the same aggregates kept current while ratings arrive.
+* ``cli``       - run any query from the command line and write its result.
+* ``session``   - the shared folder (``spark.checkpoint.dir``) jobs write to.
 """
 
 __version__ = "0.1.0"
