@@ -38,6 +38,11 @@ from reelstats.sources.tables import read_lines_table, read_text_lines
 log = logging.getLogger(__name__)
 
 
+def _log_rejected(spark: SparkSession, out_dir: str) -> None:
+    """Log how many lines were set aside; the count comes from the Parquet footers."""
+    log.info("%d rejected lines set aside in %s/rejected", spark.read.parquet(f"{out_dir}/rejected").count(), out_dir)
+
+
 def _raw_field_counts(
     lines: DataFrame, split: str, field: int, accept, key: str, out_dir: str
 ) -> DataFrame:
@@ -54,6 +59,7 @@ def _raw_field_counts(
     tagged.where(~F.col("_accepted")).select("source_file", "line_no", "line").write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/rejected")
+    _log_rejected(lines.sparkSession, out_dir)
     counts = tagged.where("_accepted").groupBy(key).agg(F.count(F.lit(1)).alias("n_lines"))
     return save_table(counts, f"{out_dir}/counts")
 
@@ -149,6 +155,7 @@ def ratings_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parse_and_quarantine(lines: DataFrame, dialect: str, out_dir: str) -> DataFrame:
     parsed = parse_rating_lines(lines, dialect, on_error="drop")
     parsed.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    _log_rejected(lines.sparkSession, out_dir)
     return parsed.rows
 
 
