@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 ALS_SETTINGS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "seed": 42}
 _MODELS: dict[tuple, ALSModel] = {}
+# Inputs on which the solver already failed in this application.
+_UNSOLVABLE: set[tuple] = set()
 
 
 def cached_model(spark: SparkSession, key: tuple, training: DataFrame) -> ALSModel:
@@ -261,11 +263,15 @@ def als_recommend_job(
     ratings = parsed.rows.persist()
     try:
         titles = read_titles(read_lines_table(spark, data_dir, "movie_lines"), ascii=True)
+        key = ("whitespace rating_lines", data_dir)
         try:
-            model = cached_model(spark, ("whitespace rating_lines", data_dir), ratings)
+            if (spark.sparkContext.applicationId, *key) in _UNSOLVABLE:
+                raise RuntimeError("SingularMatrixException seen before for these lines")
+            model = cached_model(spark, key, ratings)
         except Exception as err:
             if "SingularMatrixException" not in str(err):
                 raise
+            _UNSOLVABLE.add((spark.sparkContext.applicationId, *key))
             # A blank tab-separated field collapses under white-space splitting, which
             # moves the timestamp into the rating (about 1.6e9); with lambda = 0.01 the
             # solver cannot factor such rows. Train again without those lines.
