@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from reelstats.session import ensure_checkpoint_dir
 
-MAX_BROADCAST_K = 1_000_000
+# Largest top-k list whose ids and titles are broadcast (about 10 MB of titles).
+MAX_BROADCAST_K = 100_000
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
