@@ -150,7 +150,10 @@ def test_histogram_shuffles_partial_counts(spark, sf0001):
     ],
     ids=["ratings_with_titles", "target_user_histories", "worst_movies"],
 )
-def test_shuffle_join_path_when_nothing_is_small(spark, sf001, query, sql):
+def test_shuffle_join_path_when_nothing_is_small(spark, sf001, query, sql, monkeypatch):
+    from reelstats.operators import lookup
+
+    monkeypatch.setattr(lookup, "TITLE_BROADCAST_LIMIT_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -165,7 +168,10 @@ def test_shuffle_join_path_when_nothing_is_small(spark, sf001, query, sql):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
-def test_hot_movie_holding_a_third_of_rows(spark):
+def test_hot_movie_holding_a_third_of_rows(spark, monkeypatch):
+    from reelstats.operators import lookup
+
+    monkeypatch.setattr(lookup, "TITLE_BROADCAST_LIMIT_BYTES", -1)
     # Made-up ratings where one movie holds a third of all rows.
     rows = [(u, 1, 4.0, 0) for u in range(3000)] + [(u, 2 + u % 50, 3.0, 0) for u in range(6000)]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").repartition(16)
@@ -196,3 +202,11 @@ def test_empty_ratings_give_empty_results(spark):
     assert ops.with_position(ops.movie_counts(empty), [F.col("n_ratings"), F.col("movie_id")]).count() == 0
     assert A.worst_movies_of(empty, None).count() == 0
     assert ops.top_k(ops.movie_counts(empty), 5, [F.col("n_ratings")]).count() == 0
+
+
+def test_measured_catalogue_is_broadcast(spark, sf001):
+    df = A.ratings_with_titles(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 0
