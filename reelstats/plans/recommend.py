@@ -133,7 +133,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 
 def report_lines_of(ranked: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(rank, movie_id, score, line)`` with ``line = title : score`` (``null`` for a missing title)."""
+    """``(rank, movie_id, score, line)`` with ``line = title : score`` (``null`` for a missing title).
+
+    ``ranked`` is one short list (one user's top k): its ids and their titles are
+    broadcast, so it must stay within ``operators.ranking.MAX_BROADCAST_K`` rows.
+    """
     titled = ops.with_titles(ranked, movies, bounded=True)
     line = F.concat(F.coalesce(F.col(TITLE), F.lit("null")), F.lit(" : "), score_text(F.col("score")))
     return titled.select("rank", MOVIE, "score", line.alias("line"))
