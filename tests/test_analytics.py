@@ -210,3 +210,12 @@ def test_measured_catalogue_is_broadcast(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 0
+
+
+def test_title_table_size_is_measured(spark):
+    from reelstats.operators.lookup import title_table_bytes
+
+    # Made-up catalogue: two ASCII titles and one with a two-byte character.
+    movies = spark.createDataFrame([(1, "abc"), (2, "de"), (3, "é")], "movie_id long, title string")
+    assert title_table_bytes(movies) == 3 * 8 + 3 + 2 + 2
+    assert title_table_bytes(movies.where("movie_id > 9")) == 0

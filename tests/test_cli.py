@@ -17,3 +17,8 @@ def test_runs_a_query(spark, sf0001):
     out = new_output_dir(spark, "cli")
     assert cli.main(["worst_movies", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_shows_rows(spark, sf0001, capsys):
+    assert cli.main(["rating_histogram", sf0001, "--show", "3"]) == 0
+    assert "n_ratings" in capsys.readouterr().out
