@@ -61,11 +61,20 @@ def _memo(rank_file: bytes) -> SegmentMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores already
     tokenizer, _ = _tokenizer(rank_file)
 
-    def encode(segments: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    characters = dict(enumerate(byte_characters()))
+    merge = tokenizer.model.tokenize
 
-    return SegmentMemo(encode)
+    def encode(parts: list[str]) -> list[bytes]:
+        out = []
+        for part in parts:
+            if part[part[:1] == " " :].isalpha():  # one piece for sure: no need to split it
+                ids = [t.id for t in merge(part.encode().decode("latin-1").translate(characters))]
+            else:
+                ids = tokenizer.encode(part, add_special_tokens=False).ids
+            out.append(np.array(ids, dtype="<u4").tobytes())
+        return out
+
+    return SegmentMemo(encode, b"".join)
 
 
 def encode_texts(text: Column, rank_path: str) -> Column:
@@ -80,8 +89,8 @@ def encode_texts(text: Column, rank_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        values = _memo(rank_file).values
-        return pa.array((b"".join(values(t.as_py() or "")) for t in texts), type=pa.binary())
+        value = _memo(rank_file).value
+        return pa.array((value(t.as_py() or "") for t in texts), type=pa.binary())
 
     return encode(text)
 
