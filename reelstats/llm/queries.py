@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe
+from reelstats.llm import bpe, simhash
 from reelstats.session import ship_library
 
 
@@ -33,3 +33,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents: every document with its fingerprint and the smallest id of its group."""
+    found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
