@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import bpe, simhash
+from reelstats.llm.decontaminate import find_benchmark_passages
+from reelstats.llm.substrings import remove_repeated_passages
 from reelstats.session import ship_library
 
 
@@ -39,3 +41,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate documents: every document with its fingerprint and the smallest id of its group."""
     found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document also stands in the benchmark's items, and in which."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, _table(spark, data_dir, "benchmark"), window=10)
+    n_hit = F.aggregate("benchmark_hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "benchmark_hits", n_hit.alias("n_hit")).select(
+        "doc_id",
+        "benchmark_hits.n_words",
+        "n_hit",
+        F.size("benchmark_hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("benchmark_hits.items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 13 or more words that earlier ones hold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    found = remove_repeated_passages(docs, window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
