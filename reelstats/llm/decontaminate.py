@@ -11,6 +11,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,31 +103,36 @@ def find_benchmark_passages(
     for k in range(n_slices):
         rows = items.where(F.pmod(F.xxhash64("t"), F.lit(n_slices)) == k).collect()  # slice_bytes at most
         sent = spark.sparkContext.broadcast([(name, bytes(t)) for name, t in rows])
-        index: list[BenchmarkIndex] = []
-
-        @F.arrow_udf(_FOUND)
-        def search(texts: pa.Array, before: pa.Array) -> pa.Array:
-            if not index:
-                index.append(BenchmarkIndex(sent.value, window))
-            out = []
-            for text, old in zip(texts.cast(pa.binary()).to_pylist(), before.to_pylist()):
-                n, spans, names = index[0].search(text or b"")
-                if old:
-                    spans = _merged([*spans, *((s["start"], s["end"]) for s in old["spans"])])
-                    names |= set(old["items"])
-                spans = [{"start": a, "end": b} for a, b in spans]
-                out.append({"n_words": n, "spans": spans, "items": sorted(names - {None})})
-            span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-            fields = [("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]
-            return pa.array(out, type=pa.struct(fields))
-
-        df = df.withColumn("benchmark_hits", search(F.col(text_col), F.col("benchmark_hits")))
+        df = df.withColumn("benchmark_hits", _searcher(sent, window)(F.col(text_col), F.col("benchmark_hits")))
         if k + 1 < n_slices:
             ensure_checkpoint_dir(spark)
             df = df.checkpoint()
     return df
 
 
+def _searcher(sent: Broadcast, window: int):
+    """A function of texts and their hits so far that adds the hits of one slice of the benchmark."""
+    index: list[BenchmarkIndex] = []
+
+    @F.arrow_udf(_FOUND)
+    def search(texts: pa.Array, before: pa.Array) -> pa.Array:
+        if not index:
+            index.append(BenchmarkIndex(sent.value, window))
+        out = []
+        for text, old in zip(texts.cast(pa.binary()).to_pylist(), before.to_pylist()):
+            n, spans, names = index[0].search(text or b"")
+            if old:
+                spans = _merged([*spans, *((s["start"], s["end"]) for s in old["spans"])])
+                names |= set(old["items"])
+            spans = [{"start": a, "end": b} for a, b in spans]
+            out.append({"n_words": n, "spans": spans, "items": sorted(names - {None})})
+        span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+        fields = [("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]
+        return pa.array(out, type=pa.struct(fields))
+
+    return search
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for a, b in sorted(spans):

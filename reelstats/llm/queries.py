@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import bpe, simhash
 from reelstats.llm.decontaminate import find_benchmark_passages
+from reelstats.llm.quality import fit_quality_model, with_quality
 from reelstats.llm.substrings import remove_repeated_passages
 from reelstats.session import ship_library
 
@@ -64,3 +65,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     found = remove_repeated_passages(docs, window=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of documents that every label calls good and none calls toxic."""
+    votes = labels.groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("toxic").alias("toxic"))
+    return votes.where("good = 1 and toxic = 0").select("doc_id")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of every document under a model of trusted text, and whether its language's limit accepts it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_quality_model(docs, trusted_ids(_table(spark, data_dir, "labels")))
+    return with_quality(docs, model).select("doc_id", "lang", "perplexity", "max_perplexity", "accepted")
