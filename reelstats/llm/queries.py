@@ -10,12 +10,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, simhash
+from reelstats.llm import bpe, minhash, simhash
 from reelstats.llm.decontaminate import find_benchmark_passages
 from reelstats.llm.quality import fit_quality_model, with_quality
+from reelstats.llm.sharding import interleaved_shards
 from reelstats.llm.substrings import remove_repeated_passages
+from reelstats.llm.url_reputation import UrlRule, judge_urls
 from reelstats.session import ship_library
 
+URL_RULES = (
+    UrlRule("org", "/", "allow"),
+    UrlRule("example.org", "/es/", "block"),
+    UrlRule("example.org", "/en/1", "block"),
+    UrlRule("com", "/fr/", "allow"),
+    UrlRule("com", "/de/", "block"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_library(spark)
@@ -78,3 +88,43 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = fit_quality_model(docs, trusted_ids(_table(spark, data_dir, "labels")))
     return with_quality(docs, model).select("doc_id", "lang", "perplexity", "max_perplexity", "accepted")
+
+
+def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, each with the corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return interleaved_shards(rows, "doc_id", "source", n_shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source",
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MinHash fingerprints of every document and of the document with its second half overwritten by the next."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = minhash.edited_by_next(minhash.with_fingerprint(docs, "text"), "doc_id", "text", "fingerprint")
+    docs = minhash.with_fingerprint(docs, "edited_text", "edited_fingerprint")
+    fingerprint = F.col("fingerprint")
+    return docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        minhash.likeness(fingerprint, F.col("edited_fingerprint")).alias("near_edited"),
+        minhash.likeness(fingerprint, F.coalesce("next_fingerprint", F.lit(""))).alias("near_next"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to use every page, by URL rules and by the reputation of its host.
+
+    Labels name pages by the same ids as documents; a page is good if its label calls it good and not toxic.
+    """
+    labels = _table(spark, data_dir, "labels")
+    good = F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0)
+    outcomes = labels.where("quality is not null").select(F.col("doc_id").alias("page_id"), good.alias("good"))
+    return judge_urls(_table(spark, data_dir, "pages"), outcomes, URL_RULES)
