@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import bpe, minhash, simhash
 from reelstats.llm.decontaminate import find_benchmark_passages
+from reelstats.llm.html_text import extract_main_text
 from reelstats.llm.quality import fit_quality_model, with_quality
 from reelstats.llm.sharding import interleaved_shards
 from reelstats.llm.substrings import remove_repeated_passages
+from reelstats.llm.token_counts import count_tokens
 from reelstats.llm.url_reputation import UrlRule, judge_urls
 from reelstats.session import ship_library
 
@@ -128,3 +130,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     good = F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0)
     outcomes = labels.where("quality is not null").select(F.col("doc_id").alias("page_id"), good.alias("good"))
     return judge_urls(_table(spark, data_dir, "pages"), outcomes, URL_RULES)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a context of 1,024."""
+    n_tokens = count_tokens(F.col("text"), _tokenizer_file("byte_bpe_50k.json"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counted = _table(spark, data_dir, "documents").select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
