@@ -83,7 +83,8 @@ def remove_repeated_passages(
     shared = blocks.applyInArrow(anchors, _PACKED).groupBy("bucket").applyInArrow(_shared, grouped)
     windows = blocks.cogroup(shared.groupBy("_block")).applyInArrow(extended, _PACKED)
     firsts = windows.groupBy("bucket").applyInArrow(_shared, grouped)
-    result = df.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("")})
+    added = {"n_words": "long", "n_removed": "long", "kept_text": "string"}
+    result = df.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()})
     return blocks.cogroup(firsts.groupBy("_block")).applyInArrow(cut, result.schema)
 
 
