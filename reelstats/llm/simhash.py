@@ -115,8 +115,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray
     """
     a, b = (x[np.argsort(np.bitwise_count(x), kind="stable")] for x in (a, b))
     bits_a, bits_b = np.bitwise_count(a).astype(np.int64), np.bitwise_count(b).astype(np.int64)
-    values = np.concatenate([a, b])
-    group = np.arange(len(values))
+    values, group = np.unique(np.concatenate([a, b]), return_inverse=True)
     out: list[tuple[int, int]] = []
     for at in range(0, len(a), 32):
         rows = a[at : at + 32]
@@ -130,8 +129,7 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray
             if apart.any():
                 out += _join(group, np.unique(np.stack([i[apart], j[apart]]), axis=1))
     u, v = np.array(out, dtype=np.int64).reshape(-1, 2).T
-    differ = values[u] != values[v]
-    return values[u][differ], values[v][differ]
+    return values[u], values[v]
 
 
 def _join(group: np.ndarray, pairs: np.ndarray) -> list[tuple[int, int]]:
