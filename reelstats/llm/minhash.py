@@ -70,26 +70,35 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def edited_by_next(df: DataFrame, id_col: str, text_col: str, *carried: str) -> DataFrame:
-    """Each row with its text's second half overwritten by the start of the next text, by descending id.
+    """Each text with its second half overwritten by the start of the next text, by descending id.
 
-    Adds ``edited_text`` and ``next_<column>`` for each carried column. The text after the
-    last is the first. Of rows with the same id the one with the smallest text comes next.
-    Rows with a null id are nobody's next and have none: their second half is cut off.
+    Returns the id, text and carried columns, ``edited_text``, and ``next_<column>`` for each
+    carried column. The text after the last is the first. Of rows with the same id the one with
+    the smallest text comes next. Rows with a null id are nobody's next and have none: their
+    second half is cut off. Ids are longs above the smallest long, which stands for null here.
     Ids are ordered by a distributed sort; whole texts are shuffled by id once, and only the
     characters needed go on to the row before.
     """
-    half = F.floor(F.length(text_col) / 2)
+    no_id = F.lit(-(1 << 63))
+    # both sides of the join below read the same columns without a null check, so they share one shuffle
+    rows = df.select(F.coalesce(F.col(id_col), no_id).alias("_id"), text_col, *carried)
+    half = F.floor(F.length(text_col) / 2).cast("int")
     ids = with_positions(df.select(F.col(id_col).alias("id")).where("id is not null").distinct(), F.col("id").desc())
     n = F.lit(max(1, ids.count()))
     order = ids.select("id", F.pmod(F.col("position") + 1, n).alias("position"))
     order = order.join(ids.select(F.col("id").alias("next_id"), "position"), "position").select("id", "next_id")
-    needed = df.groupBy(F.col(id_col).alias("id")).agg(F.max(half).cast("int").alias("_needed"))
+    needed = df.groupBy(F.col(id_col).alias("id")).agg(F.max(half).alias("_needed"))
     wanted = order.join(needed, "id").select(F.col("id").alias("_for"), "next_id", "_needed")
     start = F.substring(F.col(text_col), F.lit(1), F.col("_needed"))
     given = F.struct(start.alias("_start"), *[F.col(c).alias(f"next_{c}") for c in carried])
-    starts = df.join(wanted, F.col(id_col) == F.col("next_id")).groupBy("_for").agg(F.min(given).alias("_given"))
-    joined = df.join(starts, F.col(id_col) == F.col("_for"), "left")
-    own = F.substring(F.col(text_col), F.lit(1), (F.length(text_col) - half).cast("int"))
-    taken = F.substring(F.coalesce("_given._start", F.lit("")), F.lit(1), half.cast("int"))
-    edited = joined.withColumn("edited_text", F.concat(own, taken))
-    return edited.select(*df.columns, "edited_text", *[F.col(f"_given.next_{c}") for c in carried])
+    starts = rows.join(wanted, F.col("_id") == F.col("next_id")).groupBy("_for").agg(F.min(given).alias("_given"))
+    joined = rows.join(starts, F.col("_id") == F.col("_for"), "left")
+    own = F.substring(F.col(text_col), F.lit(1), F.length(text_col) - half)
+    taken = F.substring(F.coalesce("_given._start", F.lit("")), F.lit(1), half)
+    return joined.select(
+        F.nullif("_id", no_id).alias(id_col),
+        text_col,
+        *carried,
+        F.concat(own, taken).alias("edited_text"),
+        *[F.col(f"_given.next_{c}") for c in carried],
+    )
