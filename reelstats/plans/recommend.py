@@ -2,12 +2,13 @@
 
 Model settings follow the service's recommender: rank 10, 5 iterations,
 regularisation 0.01, seed 42, trained on every valid rating (repeats count).
-A model is trained once per Spark application, data folder and settings and
-then shared by every query that scores with it.
+A trained model is saved in the shared folder and used by every query that
+scores with the same training rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,33 +21,42 @@ from reelstats.functions.formats import score_text
 from reelstats.operators import recommend as rec
 from reelstats.plans.analytics import append_ratings_of, valid_ratings
 from reelstats.schema import MOVIE, RATING, TITLE, USER
-from reelstats.session import new_output_dir
+from reelstats.session import new_output_dir, shared_dir
 from reelstats.sources.movie_lines import read_titles
 from reelstats.sources.rating_lines import parse_rating_lines
 from reelstats.sources.sinks import save_table, write_lines
 from reelstats.sources.tables import read_lines_table, read_table
+from reelstats.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+LARGEST_STARS = 5
 ALS_SETTINGS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "seed": 42}
-_MODELS: dict[tuple, ALSModel] = {}
-# Inputs on which the solver already failed in this application.
-_UNSOLVABLE: set[tuple] = set()
 
 
-def cached_model(spark: SparkSession, key: tuple, training: DataFrame) -> ALSModel:
-    """Train on ``training`` once per application and ``key``; later calls reuse the model."""
-    full_key = (spark.sparkContext.applicationId, *key)
-    model = _MODELS.get(full_key)
-    if model is None:
-        model = rec.train_als(training, **ALS_SETTINGS)
-        _MODELS[full_key] = model
-    return model
+def saved_model(spark: SparkSession, training: DataFrame, **settings) -> ALSModel:
+    """The model of these training rows and settings: loaded if one was saved, else trained and saved.
+
+    Models lie in the shared folder under a digest of the rows (their number and two sums of
+    row hashes, whatever their order) and of the settings. So a changed table gets a new
+    model, and a scoring job of another application loads the one it needs.
+    """
+    settings = ALS_SETTINGS | settings
+    row = [F.xxhash64(F.lit(seed), USER, MOVIE, F.col(RATING).cast("double")).cast("decimal(38,0)") for seed in (1, 2)]
+    found = training.agg(F.count(F.lit(1)), *map(F.sum, row)).first()
+    identity = hashlib.sha256(repr((*map(str, found), sorted(settings.items()))).encode()).hexdigest()
+    saved = VersionedTable(spark, f"{shared_dir(spark)}/reelstats/models/{identity}")
+    place = saved.read()
+    if place is None:
+        path = new_output_dir(spark, "als_model")
+        rec.train_als(training, **settings).write().save(path)
+        place = saved.write(spark.createDataFrame([(path,)], "path string"), 0)
+    return ALSModel.load(place.first()["path"])
 
 
 def ratings_model(spark: SparkSession, data_dir: str) -> ALSModel:
     """The model trained on the valid rows of ``ratings``."""
-    return cached_model(spark, ("ratings", data_dir), valid_ratings(spark, data_dir))
+    return saved_model(spark, valid_ratings(spark, data_dir))
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +179,7 @@ def new_user_recommend_job(spark: SparkSession, data_dir: str, k: int = 20) -> D
     ratings = read_table(spark, data_dir, "ratings")
     extra = read_table(spark, data_dir, "extra_ratings")
     combined = ops.valid_ratings(append_ratings_of(ratings, extra))
-    model = cached_model(spark, ("ratings+extra_ratings", data_dir), combined)
+    model = saved_model(spark, combined)
     return new_user_recommendations(ratings, extra, _movies(spark, data_dir), model, k)
 
 
@@ -188,11 +198,11 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows: held-out ratings whose user and movie both occur in the training rows.
     """
     train, held = holdout_split(valid_ratings(spark, data_dir))
-    model = cached_model(spark, ("holdout", data_dir), train)
+    model = saved_model(spark, train)
     scored = rec.score_pairs(model, held.select(USER, MOVIE, RATING), cold_start="drop")
     result = save_table(scored.select(USER, MOVIE, RATING, "score"), new_output_dir(spark, "holdout_scores"))
     summary = rec.rmse(result).first()
-    log.info("held-out RMSE %.6f over %d scored ratings", summary["rmse"] or float("nan"), summary["n"])
+    log.info("held-out RMSE %.6f over %d scored ratings", float("nan") if summary["rmse"] is None else summary["rmse"], summary["n"])
     return result
 
 
@@ -214,7 +224,7 @@ def als_five_fold_rmse(spark: SparkSession, data_dir: str, n_folds: int = FOLDS)
 
     def fit(fold: int) -> ALSModel:
         train = valid.where(F.col("fold") != fold).drop("fold")
-        return cached_model(spark, ("fold", fold, n_folds, data_dir), train)
+        return saved_model(spark, train)
 
     # The fold models are independent; fit them concurrently, as MLlib's
     # CrossValidator does with its ``parallelism`` setting.
@@ -247,10 +257,6 @@ def _history(ratings: DataFrame, titles: DataFrame, user_id: int) -> DataFrame:
     return ops.with_titles(mine, titles).select(USER, MOVIE, TITLE, RATING, "ts")
 
 
-# A blank tab-separated field followed later by a non-blank one.
-MISALIGNED_LINE = r"(\A|\t)[^\S\t]*\t.*\S"
-
-
 def als_recommend_job(
     spark: SparkSession, data_dir: str, user_id: int = 1, more_than: int = 100, k: int = 20
 ) -> DataFrame:
@@ -267,26 +273,17 @@ def als_recommend_job(
     ratings = parsed.rows.persist()
     try:
         titles = read_titles(read_lines_table(spark, data_dir, "movie_lines"), ascii=True)
-        key = ("whitespace rating_lines", data_dir)
-        try:
-            if (spark.sparkContext.applicationId, *key) in _UNSOLVABLE:
-                raise RuntimeError("SingularMatrixException seen before for these lines")
-            model = cached_model(spark, key, ratings)
-        except Exception as err:
-            if "SingularMatrixException" not in str(err):
-                raise
-            _UNSOLVABLE.add((spark.sparkContext.applicationId, *key))
-            # A blank tab-separated field collapses under white-space splitting, which
-            # moves the timestamp into the rating (about 1.6e9); with lambda = 0.01 the
-            # solver cannot factor such rows. Train again without those lines.
-            aligned = lines.where(~F.col("line").rlike(MISALIGNED_LINE))
-            ratings.unpersist()
-            ratings = parse_rating_lines(aligned, "whitespace", "drop").rows.persist()
-            log.warning("ALS failed on misaligned lines; retraining without lines holding a blank tab field")
-            model = cached_model(spark, ("aligned whitespace rating_lines", data_dir), ratings)
+        # Lines with a blank field put their timestamp in the rating's place, and the solver can't
+        # factor ratings that large. Ratings and lambda divided by the same number give the same
+        # model in other units: its scores times that number are the scores sought.
+        largest = ratings.agg(F.max(F.abs(RATING))).first()[0]
+        unit = max(1.0, (largest or 0) / LARGEST_STARS)
+        in_units = ratings.withColumn(RATING, F.col(RATING) / unit)
+        model = saved_model(spark, in_units, reg_param=ALS_SETTINGS["reg_param"] / unit)
         _history(ratings, titles, user_id).write.mode("errorifexists").parquet(f"{out}/history")
         popular = rec.popular_movies(ratings, more_than)
         ranked = rec.recommend_for(model, rec.single_user(spark, user_id), k, candidates=popular)
+        ranked = ranked.withColumn("score", (F.col("score") * unit).cast("float"))
         result = ops.with_titles(ranked, titles, bounded=True).select("rank", MOVIE, TITLE, "score")
         return save_table(result, f"{out}/recommendations")
     finally:
@@ -309,7 +306,7 @@ def als_recommend_java_job(
         titles = read_titles(read_lines_table(spark, data_dir, "movie_lines"))
         n_titles = ops.catalog_size(titles).first()["n_movies"]
         log.info("catalogue lines name %d distinct movie ids", n_titles)
-        model = cached_model(spark, ("strict rating_lines", data_dir), ratings)
+        model = saved_model(spark, ratings)
         _history(ratings, titles, user_id).write.mode("errorifexists").parquet(f"{out}/history")
         popular = rec.popular_movies(ratings, more_than)
         pairs = popular.select(F.lit(user_id).cast("long").alias(USER), MOVIE)

@@ -263,3 +263,38 @@ def test_all_users_get_k_rows(spark, sf001):
     counts = ranked.groupBy("user_id").count()
     assert counts.count() == n_users
     assert counts.where("count != 20").count() == 0
+
+
+def test_a_changed_table_gets_a_new_model_and_an_unchanged_one_is_loaded(spark, tmp_path, monkeypatch):
+    def write(n_users):
+        rows = [(u, m, float(1 + (u + m) % 5), 1) for u in range(n_users) for m in range(6)]
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+        df.write.mode("overwrite").parquet(str(tmp_path / "ratings.parquet"))
+
+    write(5)
+    assert R.train_als(spark, str(tmp_path)).where("side = 'user'").count() == 5
+    write(9)
+    assert R.train_als(spark, str(tmp_path)).where("side = 'user'").count() == 9
+    monkeypatch.setattr(R.rec, "train_als", None)  # training would fail now
+    assert R.train_als(spark, str(tmp_path)).where("side = 'user'").count() == 9
+
+
+def test_recommend_job_trains_on_every_accepted_line(spark, sf001, monkeypatch):
+    trained = {}
+    real = R.rec.train_als
+
+    def train(rows, **settings):
+        trained["n"], trained["largest"], trained["settings"] = rows.count(), rows.agg({"rating": "max"}).first()[0], settings
+        return real(rows, **settings)
+
+    monkeypatch.setattr(R.rec, "train_als", train)
+    result = R.als_recommend_job(spark, sf001).collect()
+    accepted = R.parse_rating_lines(R.read_lines_table(spark, sf001, "rating_lines"), "whitespace", "drop").rows
+    assert trained["n"] == accepted.count()
+    unit = accepted.agg({"rating": "max"}).first()[0] / 5
+    assert trained["largest"] == pytest.approx(5) and trained["settings"]["reg_param"] == pytest.approx(0.01 / unit)
+    popular = {r.movie_id for r in accepted.groupBy("movie_id").count().where("count > 100").collect()}
+    assert [r["rank"] for r in result] == list(range(1, min(20, len(popular)) + 1))
+    assert {r.movie_id for r in result} <= popular
+    scores = [r.score for r in result]
+    assert scores == sorted(scores, reverse=True)
