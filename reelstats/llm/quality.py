@@ -47,6 +47,7 @@ def fit_quality_model(
     slack: float = 3.0,
     prior_bytes: int = 200,
     shard_rows: int = 4_000_000,
+    broadcast_ids: int = 2_000_000,
 ) -> QualityModel:
     """Trains on the rows of ``docs`` whose id is in ``trusted_ids``, all of them.
 
@@ -54,11 +55,14 @@ def fit_quality_model(
     limit: the median of their log-perplexity plus ``slack`` times the distance from there
     to their ``quantile``. Languages with under a thousandth of these texts share one limit.
     Short texts tell little, so each is scored as if ``prior_bytes`` typical bytes preceded it.
+    Up to ``broadcast_ids`` trusted ids go to all executors; more are joined by a shuffle.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     folder = new_output_dir(spark, "trusted-texts")
-    ids = trusted_ids.select(F.col(id_col)).distinct()
+    ids = trusted_ids.select(F.col(id_col)).distinct().checkpoint()
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)  # spares the shuffle of all texts
     trusted = docs.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text <> ''")
     trusted = trusted.join(ids, id_col, "left_semi").withColumn("fold", F.pmod(F.xxhash64(id_col), F.lit(4)))
     trusted.select("text", "lang", "fold").write.parquet(folder)
@@ -95,6 +99,8 @@ def fit_quality_model(
         model.other_limit = held.agg(limit).first()[0]
         by_lang = held.where("lang is not null").groupBy("lang").agg(limit, F.count("*").alias("n"))
         model.limits = {r["lang"]: r["limit"] for r in by_lang.where(F.col("n") * 1000 >= total[2]).collect()}
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)  # the copy made above; all that it gave is checkpointed
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
     return model
 
 
