@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelstats.session import ensure_checkpoint_dir, new_output_dir
 
 ORDER = 5
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 PAD = b"\n" * (ORDER - 1)
 _SUMS = "struct<log_p:double,n_bytes:bigint>"
 
@@ -140,7 +140,9 @@ def _shard_scorer(shard: Broadcast):
     def score(texts: pa.Array, before: pa.Array) -> pa.Array:
         part, n_parts, tables = shard.value
         texts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-        sums = np.concatenate([np.empty(0), *_score_batches(texts, part, n_parts, tables)])
+        sums = np.zeros(len(texts))
+        for owners, found in _score_batches(texts, part, n_parts, tables):
+            np.add.at(sums, owners, found)
         sums += before.field("log_p").fill_null(0).to_numpy(zero_copy_only=False)
         n_bytes = pa.array([len(t) for t in texts], type=pa.int64())
         return pa.StructArray.from_arrays([pa.array(sums), n_bytes], names=["log_p", "n_bytes"])
@@ -148,23 +150,29 @@ def _shard_scorer(shard: Broadcast):
     return score
 
 
-def _batches(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Texts in lists of about ``BATCH_BYTES``."""
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += len(text)
-        if size >= BATCH_BYTES:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+def _batches(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Pieces of texts in lists of under twice ``BATCH_BYTES``, and the place of the text of each.
 
-
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, as a number, and the length of each text."""
-    data = np.frombuffer(b"".join(PAD + t for t in texts), dtype=np.uint8)
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    Before each piece stand the bytes that its first n-grams need.
+    """
+    owners, pieces, size = [], [], 0
+    for owner, text in enumerate(texts):
+        padded = PAD + text
+        for at in range(0, len(text), BATCH_BYTES):
+            pieces.append(padded[at : at + BATCH_BYTES + len(PAD)])
+            owners.append(owner)
+            size += len(pieces[-1])
+            if size >= BATCH_BYTES:
+                yield owners, pieces
+                owners, pieces, size = [], [], 0
+    if pieces:
+        yield owners, pieces
+
+
+def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each byte of the padded pieces, as a number, and each piece's length without padding."""
+    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    lengths = np.array([len(p) - len(PAD) for p in pieces], dtype=np.int64)
     keep = np.ones(len(data), dtype=bool)
     starts = np.cumsum(lengths + len(PAD)) - lengths - len(PAD)
     keep[(starts[:, None] + np.arange(len(PAD))).ravel()] = False
@@ -176,8 +184,8 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        for texts in _batches(rows.column(0).cast(pa.binary()).to_pylist()):
-            grams, counts = np.unique(_grams(texts)[0], return_counts=True)
+        for _, pieces in _batches(rows.column(0).cast(pa.binary()).to_pylist()):
+            grams, counts = np.unique(_grams(pieces)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts.astype(np.int64))], names=["gram", "n"])
 
 
@@ -253,10 +261,10 @@ class HashTable:
         return values, missing
 
 
-def _score_batches(texts: list[bytes], part: int, n_parts: int, tables: list[tuple]) -> Iterator[np.ndarray]:
-    """Each text's sum of log p over the positions that belong to the shard."""
-    for batch in _batches(texts):
-        grams, lengths = _grams(batch)
+def _score_batches(texts: list[bytes], part: int, n_parts: int, tables: list[tuple]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The sums of log p over the pieces' positions that belong to the shard, and the place of each piece's text."""
+    for owners, pieces in _batches(texts):
+        grams, lengths = _grams(pieces)
         mine = np.arange(len(grams)) if n_parts == 1 else np.flatnonzero(((grams >> 8) & 255) % n_parts == part)
         log_p, left = np.zeros(len(grams)), mine
         for size in range(ORDER, 1, -1):
@@ -269,4 +277,4 @@ def _score_batches(texts: list[bytes], part: int, n_parts: int, tables: list[tup
         log_p[left] += tables[0][0][grams[left] & 255]
         sums = np.concatenate([[0], np.cumsum(log_p)])
         ends = np.cumsum(lengths)
-        yield sums[ends] - sums[ends - lengths]
+        yield owners, sums[ends] - sums[ends - lengths]
