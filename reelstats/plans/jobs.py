@@ -28,10 +28,10 @@ from reelstats.functions.formats import (
 )
 from reelstats.functions.text import computed_once
 from reelstats.plans.analytics import MOVIE_RATING_VIEW, register_ratings_view, worst_movies_of
-from reelstats.schema import MOVIE, TITLE
+from reelstats.schema import MOVIE, RATING, TITLE, TS, USER
 from reelstats.session import new_output_dir
 from reelstats.sources.movie_lines import read_titles
-from reelstats.sources.rating_lines import parse_rating_lines, rating_line_fields
+from reelstats.sources.rating_lines import accepted_rows, classify_rating_lines, rating_line_fields
 from reelstats.sources.sinks import save_table, write_lines
 from reelstats.sources.tables import read_lines_table, read_text_lines
 
@@ -56,6 +56,8 @@ def _raw_field_counts(
     ).select(
         "source_file", "line_no", "line", F.get(fields, field).alias(key), F.size(fields).alias("_n")
     ).withColumn("_accepted", F.coalesce(accept(F.col("_n")), F.lit(False)))
+    text = F.when(~F.col("_accepted"), F.col("line"))  # the raw lines are read and split once
+    tagged = save_table(tagged.withColumn("line", text), f"{out_dir}/parsed")
     tagged.where(~F.col("_accepted")).select("source_file", "line_no", "line").write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/rejected")
@@ -153,10 +155,9 @@ def ratings_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_and_quarantine(lines: DataFrame, dialect: str, out_dir: str) -> DataFrame:
-    parsed = parse_rating_lines(lines, dialect, on_error="drop")
-    parsed.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    rows = accepted_rows(classify_rating_lines(lines, dialect), out_dir, USER, MOVIE, RATING, TS)
     _log_rejected(lines.sparkSession, out_dir)
-    return parsed.rows
+    return rows
 
 
 def worst_movies_from_lines(

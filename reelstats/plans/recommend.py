@@ -21,9 +21,9 @@ from reelstats.functions.formats import score_text
 from reelstats.operators import recommend as rec
 from reelstats.plans.analytics import append_ratings_of, valid_ratings
 from reelstats.schema import MOVIE, RATING, TITLE, USER
-from reelstats.session import new_output_dir, shared_dir
+from reelstats.session import ensure_checkpoint_dir, new_output_dir, shared_dir
 from reelstats.sources.movie_lines import read_titles
-from reelstats.sources.rating_lines import parse_rating_lines
+from reelstats.sources.rating_lines import accepted_rows, classify_rating_lines
 from reelstats.sources.sinks import save_table, write_lines
 from reelstats.sources.tables import read_lines_table, read_table
 from reelstats.sources.versioned import VersionedTable
@@ -162,13 +162,24 @@ def recommendation_report(
     return report_lines_of(ranked, _movies(spark, data_dir))
 
 
+def users_without(batch: DataFrame, ratings: DataFrame, broadcast_ids: int = 2_000_000) -> DataFrame:
+    """``(user_id)`` of the batch's users that have no row in ``ratings``.
+
+    Up to ``broadcast_ids`` users go to all executors, so of the ratings only those of users in
+    the batch are shuffled.
+    """
+    ensure_checkpoint_dir(batch.sparkSession)
+    users = batch.select(USER).distinct().checkpoint()
+    wanted = F.broadcast(users) if users.count() <= broadcast_ids else users
+    known = ratings.select(USER).join(wanted, USER, "left_semi").distinct()
+    return users.join(known, USER, "left_anti")
+
+
 def new_user_recommendations(
     ratings: DataFrame, extra: DataFrame, movies: DataFrame | None, model: ALSModel, k: int = 20
 ) -> DataFrame:
     """Top-k with titles for users with valid rows in ``extra`` and none in ``ratings``."""
-    known = ops.valid_ratings(ratings).select(USER)
-    new_users = ops.valid_ratings(extra).select(USER).distinct().join(known, USER, "left_anti")
-    ranked = rec.recommend_for(model, new_users, k)
+    ranked = rec.recommend_for(model, users_without(ops.valid_ratings(extra), ops.valid_ratings(ratings)), k)
     if movies is None:
         return ranked.withColumn(TITLE, F.lit(None).cast("string")).select(USER, "rank", MOVIE, TITLE, "score")
     return _titled(ranked, movies)
@@ -268,9 +279,7 @@ def als_recommend_job(
     """
     out = new_output_dir(spark, "als_recommend")
     lines = read_lines_table(spark, data_dir, "rating_lines")
-    parsed = parse_rating_lines(lines, "whitespace", "drop")
-    parsed.rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
-    ratings = parsed.rows.persist()
+    ratings = accepted_rows(classify_rating_lines(lines, "whitespace"), out, USER, MOVIE, RATING, "ts").persist()
     try:
         titles = read_titles(read_lines_table(spark, data_dir, "movie_lines"), ascii=True)
         # Lines with a blank field put their timestamp in the rating's place, and the solver can't
@@ -299,9 +308,8 @@ def als_recommend_java_job(
     list is ranks 1 to 10 of it. Both are written as ``title : score`` lines.
     """
     out = new_output_dir(spark, "als_recommend_java")
-    parsed = parse_rating_lines(read_lines_table(spark, data_dir, "rating_lines"), "strict", "drop")
-    parsed.rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
-    ratings = parsed.rows.persist()
+    lines = read_lines_table(spark, data_dir, "rating_lines")
+    ratings = accepted_rows(classify_rating_lines(lines, "strict"), out, USER, MOVIE, RATING, "ts").persist()
     try:
         titles = read_titles(read_lines_table(spark, data_dir, "movie_lines"))
         n_titles = ops.catalog_size(titles).first()["n_movies"]

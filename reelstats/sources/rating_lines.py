@@ -40,6 +40,7 @@ from reelstats.functions.text import (
     split_whitespace,
 )
 from reelstats.schema import MOVIE, RATING, TS, USER
+from reelstats.sources.sinks import save_table
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,19 @@ def classify_rating_lines(lines: DataFrame, dialect: str = "strict") -> DataFram
     return parsed
 
 
+def accepted_rows(classified: DataFrame, out_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the accepted lines of a classified table; the rejected ones go to ``out_dir/rejected``.
+
+    The raw lines are read and parsed once, into ``out_dir/parsed``, which keeps the text of
+    rejected lines only.
+    """
+    text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = save_table(classified.withColumn("line", text), f"{out_dir}/parsed")
+    rejected = parsed.where("reason is not null").select("source_file", "line_no", "line", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return parsed.where("reason is null").select(*columns)
+
+
 def parse_rating_lines(
     lines: DataFrame, dialect: str = "strict", on_error: str = "fail"
 ) -> ParsedLines:
