@@ -9,6 +9,7 @@ import pytest
 
 from reelstats.operators import recommend as rec
 from reelstats.plans import recommend as R
+from reelstats.sources.rating_lines import parse_rating_lines
 from tests.conftest import oracle_rows, rows_of
 
 SCHEMA = "user_id long, movie_id long, rating double, ts long"
@@ -289,7 +290,7 @@ def test_recommend_job_trains_on_every_accepted_line(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(R.rec, "train_als", train)
     result = R.als_recommend_job(spark, sf001).collect()
-    accepted = R.parse_rating_lines(R.read_lines_table(spark, sf001, "rating_lines"), "whitespace", "drop").rows
+    accepted = parse_rating_lines(R.read_lines_table(spark, sf001, "rating_lines"), "whitespace", "drop").rows
     assert trained["n"] == accepted.count()
     unit = accepted.agg({"rating": "max"}).first()[0] / 5
     assert trained["largest"] == pytest.approx(5) and trained["settings"]["reg_param"] == pytest.approx(0.01 / unit)
