@@ -53,16 +53,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application.
+    """Make this package importable in Python workers, once per application, and bound their batches.
 
     Pandas functions run in Python worker processes, which import this package
     by name. When it is not installed on the workers (a plain checkout run with
     ``spark-submit``), a zip of the package is added with ``addPyFile``, as
     ``--py-files`` would.
+
+    Spark sends the workers 10,000 rows at a time, however long their texts are. Unless
+    the session sets another limit, a batch here ends at 4 MB.
     """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 << 20)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
