@@ -23,7 +23,7 @@ from reelstats.session import new_output_dir, ship_library
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents less likely than their language's limit under a model of trusted text."""
+    """Drops documents that break their language's limits under a model of trusted text."""
     ship_library(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = fit_quality_model(docs, trusted_ids(labels))

@@ -5,12 +5,16 @@ Kneser-Ney smoothing. Everything that one prediction needs (the n-gram, its shor
 forms and their contexts) holds the byte before the predicted one, so the counts are cut
 into shards by that byte. A shard is joined to all texts where they lie and adds the
 log-probabilities of its own positions; a text's perplexity is the sum over the shards.
+
+A mean over a whole text hides a few bad words in it, so the least likely short run of bytes
+is limited as well, and the likeliest long run, which shows text that repeats itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +27,21 @@ from reelstats.session import ensure_checkpoint_dir, new_output_dir
 ORDER = 5
 BATCH_BYTES = 1 << 18
 PAD = b"\n" * (ORDER - 1)
-_SUMS = "struct<log_p:double,n_bytes:bigint>"
+SHORT_RUN = 8  # bytes; a word or two
+LONG_RUN = 128
+COST_STEP = 0.125  # -log p of single bytes is kept in such steps, one byte each
+_SUMS = "struct<log_p:double,n_bytes:bigint,short_run:double,long_run:double,costs:binary>"
+_LIMITS = ("max_mean", "max_short_run", "min_long_run")
 
 
 @dataclass
 class QualityModel:
-    """Broadcast shards of the n-gram model and the highest accepted perplexity by language."""
+    """Broadcast shards of the n-gram model and the limits of accepted texts by language."""
 
     shards: list[Broadcast] = field(repr=False)
     typical: float  # mean of -log p over trusted bytes
-    limits: dict[str, float]
-    other_limit: float | None  # for all other languages; None accepts everything
+    limits: DataFrame | None  # lang and _LIMITS, a row for each language with enough texts
+    other_limits: tuple[float | None, ...]  # for all other languages; None accepts everything
     prior_bytes: int
 
 
@@ -44,16 +52,17 @@ def fit_quality_model(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.95,
-    slack: float = 3.0,
     prior_bytes: int = 200,
     shard_rows: int = 4_000_000,
     broadcast_ids: int = 2_000_000,
 ) -> QualityModel:
     """Trains on the rows of ``docs`` whose id is in ``trusted_ids``, all of them.
 
-    Three quarters of the trusted texts give the counts. The others set each language's
-    limit: the median of their log-perplexity plus ``slack`` times the distance from there
-    to their ``quantile``. Languages with under a thousandth of these texts share one limit.
+    Three quarters of the trusted texts give the counts. The others set each language's upper
+    limits, for the mean of -log p and for its highest short run. Texts that the model has
+    learnt look likelier than new ones, so all trusted texts set the lower limit, for the
+    lowest long run. The limits together accept a share ``quantile`` of trusted texts or more.
+    Languages with under a thousandth of the texts for the upper limits share those over all texts.
     Short texts tell little, so each is scored as if ``prior_bytes`` typical bytes preceded it.
     Up to ``broadcast_ids`` trusted ids go to all executors; more are joined by a shuffle.
     """
@@ -87,18 +96,16 @@ def fit_quality_model(
         tables = kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy(), discounts, single)
         shards.append(spark.sparkContext.broadcast((k, n_shards, tables)))
 
-    model = QualityModel(shards, 0.0, {}, None, 0)
-    held = trusted.where("fold = 0").select("lang", "text")
-    held = _with_sums(held, F.col("text"), model).select("lang", "sums.*").checkpoint()
-    total = held.agg(F.sum("log_p"), F.sum("n_bytes"), F.count("*")).first()
+    model = QualityModel(shards, 0.0, None, (None,) * len(_LIMITS), 0)
+    scored = _with_sums(trusted, F.col("text"), model).select("lang", "fold", "sums.*").drop("costs").checkpoint()
+    total = scored.where("fold = 0").agg(F.sum("log_p"), F.sum("n_bytes"), F.count("*")).first()
     if total[1]:
         model.typical, model.prior_bytes = -total[0] / total[1], prior_bytes
-        held = held.withColumn("score", _log_perplexity(F.col("log_p"), F.col("n_bytes"), model))
-        parts = [F.percentile("score", F.lit(q)) for q in (0.5, quantile)]
-        limit = (parts[0] + slack * (parts[1] - parts[0])).alias("limit")
-        model.other_limit = held.agg(limit).first()[0]
-        by_lang = held.where("lang is not null").groupBy("lang").agg(limit, F.count("*").alias("n"))
-        model.limits = {r["lang"]: r["limit"] for r in by_lang.where(F.col("n") * 1000 >= total[2]).collect()}
+        scored = scored.select("lang", "fold", *_scores(F.struct("log_p", "n_bytes", "short_run", "long_run"), model))
+        limits = _limits((1 - quantile) / len(_LIMITS))
+        model.other_limits = tuple(scored.agg(*limits).first())
+        by_lang = scored.where("lang is not null").groupBy("lang").agg(*limits, F.count_if(F.col("fold") == 0).alias("n"))
+        model.limits = by_lang.where(F.col("n") * 1000 >= total[2]).drop("n").checkpoint()
     written = spark._jvm.org.apache.hadoop.fs.Path(folder)  # the copy made above; all that it gave is checkpointed
     written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
     return model
@@ -107,20 +114,50 @@ def fit_quality_model(
 def with_quality(df: DataFrame, model: QualityModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Adds ``perplexity`` per byte, ``max_perplexity`` and ``accepted`` to every row.
 
-    Null and empty texts have the perplexity of typical text and are accepted.
+    Accepted texts also keep the limits for their least likely short run and their likeliest
+    long one. Null and empty texts have the perplexity of typical text and are accepted.
     """
-    limit = F.lit(model.other_limit).cast("double")
-    for lang, value in model.limits.items():
-        limit = F.when(F.col(lang_col) == lang, F.lit(value)).otherwise(limit)
-    score = _log_perplexity(F.col("sums.log_p"), F.col("sums.n_bytes"), model)
     scored = _with_sums(df.drop("perplexity", "max_perplexity", "accepted"), F.col(text_col), model)
-    scored = scored.withColumns({"perplexity": F.exp(score), "max_perplexity": F.exp(limit)}).drop("sums")
-    return scored.withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True)))
-
-
-def _log_perplexity(log_p: Column, n_bytes: Column, model: QualityModel) -> Column:
-    known = F.lit(float(model.prior_bytes))
-    return F.coalesce((known * model.typical - log_p) / F.nullif(known + n_bytes, F.lit(0.0)), F.lit(0.0))
+    own = dict.fromkeys(_LIMITS, F.lit(None))
+    if model.limits is not None:
+        limits = model.limits.select(F.col("lang").alias("_lang"), F.struct(*_LIMITS).alias("_limits"))
+        scored = scored.join(F.broadcast(limits), F.col(lang_col) == F.col("_lang"), "left")
+        own = {name: F.col(f"_limits.{name}") for name in _LIMITS}
+    most, most_short, least_long = (
+        F.coalesce(own[name], F.lit(other).cast("double")) for name, other in zip(_LIMITS, model.other_limits)
+    )
+    mean, short_run, long_run = _scores(F.col("sums"), model)
+    fits = (F.col("sums.n_bytes") == 0) | ((mean <= most) & (short_run <= most_short) & (long_run >= least_long))
+    return scored.withColumns(
+        {"perplexity": F.exp(mean), "max_perplexity": F.exp(most), "accepted": F.coalesce(fits, F.lit(True))}
+    ).drop("sums", "_lang", "_limits")
+
+
+def _scores(sums: Column, model: QualityModel) -> list[Column]:
+    """-log p a byte: the mean, the highest short run and the lowest long run. Typical bytes fill up short texts."""
+    n_bytes, known = sums["n_bytes"], F.lit(float(model.prior_bytes))
+    mean = F.coalesce((known * model.typical - sums["log_p"]) / F.nullif(known + n_bytes, F.lit(0.0)), F.lit(0.0))
+    runs = [
+        (sums[name] + F.greatest(size - n_bytes, F.lit(0)) * model.typical) / size
+        for name, size in (("short_run", SHORT_RUN), ("long_run", LONG_RUN))
+    ]
+    return [mean.alias("mean"), runs[0].alias("short_run"), runs[1].alias("long_run")]
+
+
+def _limits(tail: float) -> list[Column]:
+    """The limits beyond which a share ``tail`` of trusted texts lies.
+
+    Quantiles of few texts are uncertain; each limit is moved out by its sampling error, so
+    that with a confidence of 95 % none of them cuts off more than ``tail``, if scores are about normal.
+    """
+    z = NormalDist().inv_cdf(1 - tail)
+    error = NormalDist().inv_cdf(1 - 0.05 / len(_LIMITS)) * (1 + z * z / 2) ** 0.5 / z
+    new = F.col("fold") == 0
+    limits = []
+    for score, share in ((F.when(new, F.col("mean")), 1 - tail), (F.when(new, F.col("short_run")), 1 - tail), (F.col("long_run"), tail)):
+        middle, end = F.percentile(score, F.lit(0.5)), F.percentile(score, F.lit(share))
+        limits.append(end + (end - middle) * error / F.sqrt(F.count(score)))
+    return [limit.alias(name) for limit, name in zip(limits, _LIMITS)]
 
 
 def _with_sums(df: DataFrame, text: Column, model: QualityModel) -> DataFrame:
@@ -140,16 +177,41 @@ def _shard_scorer(shard: Broadcast):
     def score(texts: pa.Array, before: pa.Array) -> pa.Array:
         part, n_parts, tables = shard.value
         texts = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-        sums = np.zeros(len(texts))
-        for owners, found in _score_batches(texts, part, n_parts, tables):
-            np.add.at(sums, owners, found)
+        sums, costs = np.zeros(len(texts)), [np.empty(0, np.uint8)]
+        for owners, lengths, log_p in _score_batches(texts, part, n_parts, tables):
+            total, ends = np.concatenate([[0], np.cumsum(log_p)]), np.cumsum(lengths)
+            np.add.at(sums, owners, total[ends] - total[ends - lengths])
+            costs.append(np.clip(np.rint(log_p / -COST_STEP), 0, 255).astype(np.uint8))
         sums += before.field("log_p").fill_null(0).to_numpy(zero_copy_only=False)
-        n_bytes = pa.array([len(t) for t in texts], type=pa.int64())
-        return pa.StructArray.from_arrays([pa.array(sums), n_bytes], names=["log_p", "n_bytes"])
+        costs = np.concatenate(costs)
+        if part:  # each position has its cost from one shard and 0 from the others
+            costs += np.frombuffer(b"".join(before.field("costs").to_pylist()), np.uint8)
+        costs = np.split(costs, np.cumsum([len(t) for t in texts])[:-1])
+        last = part + 1 == n_parts
+        runs = np.array([_extreme_runs(c) if last else (0, 0) for c in costs], dtype=float).reshape(-1, 2) * COST_STEP
+        columns = {
+            "log_p": pa.array(sums),
+            "n_bytes": pa.array([len(t) for t in texts], type=pa.int64()),
+            "short_run": pa.array(runs[:, 0]),
+            "long_run": pa.array(runs[:, 1]),
+            "costs": pa.array([None if last else c.tobytes() for c in costs[: len(texts)]], type=pa.binary()),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
     return score
 
 
+def _extreme_runs(costs: np.ndarray) -> tuple[int, int]:
+    """The highest sum over ``SHORT_RUN`` bytes in a row and the lowest over ``LONG_RUN``; shorter texts count whole."""
+    highest, lowest = [], []
+    for at in range(0, max(len(costs) - LONG_RUN + 1, 1), BATCH_BYTES):
+        total = np.concatenate([[0], np.cumsum(costs[at : at + BATCH_BYTES + LONG_RUN - 1], dtype=np.int64)])
+        short, long = min(SHORT_RUN, len(total) - 1), min(LONG_RUN, len(total) - 1)
+        highest.append((total[short:] - total[: len(total) - short]).max())
+        lowest.append((total[long:] - total[: len(total) - long]).min())
+    return max(highest), min(lowest)
+
+
 def _batches(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     """Pieces of texts in lists of under twice ``BATCH_BYTES``, and the place of the text of each.
 
@@ -261,8 +323,10 @@ class HashTable:
         return values, missing
 
 
-def _score_batches(texts: list[bytes], part: int, n_parts: int, tables: list[tuple]) -> Iterator[tuple[list[int], np.ndarray]]:
-    """The sums of log p over the pieces' positions that belong to the shard, and the place of each piece's text."""
+def _score_batches(
+    texts: list[bytes], part: int, n_parts: int, tables: list[tuple]
+) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """The place of each piece's text, the pieces' lengths, and log p of their positions: 0 where another shard has it."""
     for owners, pieces in _batches(texts):
         grams, lengths = _grams(pieces)
         mine = np.arange(len(grams)) if n_parts == 1 else np.flatnonzero(((grams >> 8) & 255) % n_parts == part)
@@ -275,6 +339,4 @@ def _score_batches(texts: list[bytes], part: int, n_parts: int, tables: list[tup
             left = left[missing]
             log_p[left] += contexts.get(wanted[missing] >> 8)[0]
         log_p[left] += tables[0][0][grams[left] & 255]
-        sums = np.concatenate([[0], np.cumsum(log_p)])
-        ends = np.cumsum(lengths)
-        yield owners, sums[ends] - sums[ends - lengths]
+        yield owners, lengths, log_p

@@ -36,6 +36,23 @@ def test_quality_tells_held_out_sentences_from_noise(spark):
     assert max(abs(a - b) / a for a, b in zip(*scores)) < 1e-5
 
 
+def test_quality_finds_a_few_bad_words_and_repetition_in_long_texts(spark):
+    draw = random.Random(2)
+    vocabulary = "the river runs past old stone houses and quiet gardens where people meet to talk about rain".split()
+    often = [8] + [1] * (len(vocabulary) - 1)
+    good = [" ".join(draw.choices(vocabulary, often, k=600)) for _ in range(300)]
+    insulted = [t[:1500] + " you zjoxqk fzwub " + t[1500:] for t in good[200:250]]  # invented insults
+    repeating = [t[:1500] + " the" * 60 + t[1500:] for t in good[250:]]
+    rows = [(i, t, "en") for i, t in enumerate(good + insulted + repeating)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.range(200).select(F.col("id").alias("doc_id"))
+    for shard_rows in (1 << 20, 300):
+        model = fit_quality_model(docs, trusted, shard_rows=shard_rows)
+        accepted = {r.doc_id: r.accepted for r in with_quality(docs, model).collect()}
+        assert sum(accepted[i] for i in range(200, 300)) >= 90
+        assert not any(accepted[i] for i in range(300, 400))
+
+
 def test_quality_without_trusted_texts_accepts_everything(spark):
     docs = spark.createDataFrame([(1, "abc", "en")], "doc_id long, text string, lang string")
     assert with_quality(docs, fit_quality_model(docs, docs.select("doc_id").limit(0))).first().accepted
