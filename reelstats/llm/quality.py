@@ -52,6 +52,7 @@ def fit_quality_model(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.95,
+    min_texts: int = 30,
     prior_bytes: int = 200,
     shard_rows: int = 4_000_000,
     broadcast_ids: int = 2_000_000,
@@ -62,7 +63,7 @@ def fit_quality_model(
     limits, for the mean of -log p and for its highest short run. Texts that the model has
     learnt look likelier than new ones, so all trusted texts set the lower limit, for the
     lowest long run. The limits together accept a share ``quantile`` of trusted texts or more.
-    Languages with under a thousandth of the texts for the upper limits share those over all texts.
+    Languages with under ``min_texts`` texts for the upper limits share those over all texts.
     Short texts tell little, so each is scored as if ``prior_bytes`` typical bytes preceded it.
     Up to ``broadcast_ids`` trusted ids go to all executors; more are joined by a shuffle.
     """
@@ -98,14 +99,14 @@ def fit_quality_model(
 
     model = QualityModel(shards, 0.0, None, (None,) * len(_LIMITS), 0)
     scored = _with_sums(trusted, F.col("text"), model).select("lang", "fold", "sums.*").drop("costs").checkpoint()
-    total = scored.where("fold = 0").agg(F.sum("log_p"), F.sum("n_bytes"), F.count("*")).first()
+    total = scored.where("fold = 0").agg(F.sum("log_p"), F.sum("n_bytes")).first()
     if total[1]:
         model.typical, model.prior_bytes = -total[0] / total[1], prior_bytes
         scored = scored.select("lang", "fold", *_scores(F.struct("log_p", "n_bytes", "short_run", "long_run"), model))
         limits = _limits((1 - quantile) / len(_LIMITS))
         model.other_limits = tuple(scored.agg(*limits).first())
         by_lang = scored.where("lang is not null").groupBy("lang").agg(*limits, F.count_if(F.col("fold") == 0).alias("n"))
-        model.limits = by_lang.where(F.col("n") * 1000 >= total[2]).drop("n").checkpoint()
+        model.limits = by_lang.where(F.col("n") >= min_texts).drop("n").checkpoint()
     written = spark._jvm.org.apache.hadoop.fs.Path(folder)  # the copy made above; all that it gave is checkpointed
     written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
     return model

@@ -53,6 +53,19 @@ def test_quality_finds_a_few_bad_words_and_repetition_in_long_texts(spark):
         assert not any(accepted[i] for i in range(300, 400))
 
 
+def test_quality_limits_of_a_language_with_a_small_share_of_texts(spark):
+    few = F.col("doc_id") < 200
+    docs = spark.range(180_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id",
+        F.when(few, F.md5(F.col("doc_id").cast("string"))).otherwise("rain on old stone houses").alias("text"),
+        F.when(few, "de").otherwise("en").alias("lang"),
+    )
+    model = fit_quality_model(docs, docs.select("doc_id"))
+    new = spark.range(1000, 1100).select(F.md5(F.col("id").cast("string")).alias("text"), F.explode(F.array(F.lit("de"), F.lit("xx"))).alias("lang"))
+    accepted = Counter(r.lang for r in with_quality(new, model).where("accepted").collect())
+    assert accepted["de"] >= 90 and accepted["xx"] == 0
+
+
 def test_quality_without_trusted_texts_accepts_everything(spark):
     docs = spark.createDataFrame([(1, "abc", "en")], "doc_id long, text string, lang string")
     assert with_quality(docs, fit_quality_model(docs, docs.select("doc_id").limit(0))).first().accepted
