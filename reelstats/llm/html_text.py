@@ -4,13 +4,15 @@ Every element's subtree is hashed, and Spark counts in how many different articl
 host each occurs. Subtrees that recur are the site's template and are deleted. What a page
 marks as menu, footer, advert, form or the like goes as well, so hosts with few pages are
 handled too. Paragraphs and headings inside an article are never taken for template,
-however often they recur.
+however often they recur, and nothing that makes up most of an article is: near copies of
+an article share it. On pages that mark no article, only what stands on most of the host's pages is template whatever its size.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -42,7 +44,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
         self.open: list[tuple[str, int, bool, xxhash.xxh3_64]] = []  # tag, first piece, marked as no text, hash
-        self.subtrees: list[tuple[int, int, int]] = []  # hash, first piece, end; what may be template
+        self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, first piece, end, container; what may be template
         self.dropped: list[tuple[int, int]] = []
         self.roots: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
         self.article = xxhash.xxh3_64()
@@ -105,41 +107,59 @@ class _Page(HTMLParser):
                 self.roots[tag].append(span)
                 self.article.update(digest.digest())
         elif tag not in ("html", "body") and (tag in CONTAINERS or (tag in TEXT_BLOCKS and not self.within)):
-            self.subtrees.append((value, *span))
+            self.subtrees.append((value, *span, tag in CONTAINERS))
         if tag in TEXT_BLOCKS or tag in CONTAINERS:
             self.pieces.append(_BREAK)
 
-    def text(self, template: set[int]) -> str:
-        """The article's blocks, one a line, without the subtrees whose hash is in ``template``."""
-        dropped = self.dropped + [(a, b) for value, a, b in self.subtrees if value in template]
-        depth = [0] * (len(self.pieces) + 1)
-        roots = self.roots["article"] or self.roots["main"] or [(0, len(self.pieces))]
-        inside = [0] * (len(self.pieces) + 1)
-        for spans, marks in ((dropped, depth), (roots, inside)):
-            for a, b in spans:
-                marks[a] += 1
-                marks[b] -= 1
-        out, gone, kept = [], 0, 0
-        for piece, d, i in zip(self.pieces, depth, inside):
-            gone, kept = gone + d, kept + i
-            if piece == _BREAK or (kept and not gone):
-                out.append(piece)
+    def article_hash(self) -> int:
+        """Of the articles or mains."""
+        return self.article.intdigest() - (1 << 63)
+
+    def text(self, template: set[int], common: set[int]) -> str:
+        """The article's blocks, one a line, without the subtrees whose hash is in ``template``.
+
+        ``common`` holds those that stand on most of the host's pages.
+        """
+        roots = self.roots["article"] or self.roots["main"]
+        dropped, doubtful = list(self.dropped), []
+        for value, a, b, container in self.subtrees:
+            if value in common and not roots:
+                dropped.append((a, b))
+            elif value in template and container:
+                doubtful.append((a, b))
+        inside = self._depths(roots or [(0, len(self.pieces))])
+        kept = [i and not d for i, d in zip(inside, self._depths(dropped))]
+        if doubtful:
+            without = [k and not d for k, d in zip(kept, self._depths(doubtful))]
+            if 2 * self._size(without) >= self._size(kept):
+                kept = without
+        out = [piece for piece, k in zip(self.pieces, kept) if k or piece == _BREAK]
         blocks = (" ".join(block.split()) for block in "".join(out).split(_BREAK))
         return "\n".join(b for b in blocks if b)
 
+    def _depths(self, spans: list[tuple[int, int]]) -> list[int]:
+        """How many of the spans hold each piece."""
+        marks = [0] * (len(self.pieces) + 1)
+        for a, b in spans:
+            marks[a] += 1
+            marks[b] -= 1
+        return list(accumulate(marks[:-1]))
+
+    def _size(self, kept: list[bool]) -> int:
+        return sum(len(piece.strip()) for piece, k in zip(self.pieces, kept) if k and piece != _BREAK)
+
 
 def _subtrees(pages: pa.Array) -> pa.Array:
     out = []
     for html in pages:
         page = _Page(html.as_py() or "")
-        article = page.article.intdigest() - (1 << 63)
-        out.append({"article": article, "subtrees": list({value for value, _, _ in page.subtrees})})
+        out.append({"article": page.article_hash(), "subtrees": list({value for value, *_ in page.subtrees})})
     return pa.array(out, type=pa.struct([("article", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
 
 
-def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
-    rows = zip(pages, templates)
-    return pa.array([_Page(h.as_py() or "").text(set(t.as_py() or ())) for h, t in rows], type=pa.string())
+def _main_text(pages: pa.Array, templates: pa.Array, common: pa.Array) -> pa.Array:
+    rows = zip(pages, templates, common)
+    return pa.array([_Page(h.as_py() or "").text(set(t.as_py() or ()), set(c.as_py() or ())) for h, t, c in rows], type=pa.string())
 
 
 def extract_main_text(
@@ -162,7 +182,12 @@ def extract_main_text(
     seen = seen.groupBy("_host", "subtree").agg(F.count("*").alias("articles")).where(F.col("articles") >= min_articles)
     template = seen.join(sizes, "_host").where(F.col("articles") >= min_share * F.col("n"))
     folder = new_output_dir(spark, "site-templates")  # written, so that its size decides how it is joined
-    template.groupBy("_host").agg(F.collect_list("subtree").alias("_template")).write.parquet(folder)
+    common = F.when(2 * F.col("articles") > F.col("n"), F.col("subtree"))
+    template.groupBy("_host").agg(
+        F.collect_list("subtree").alias("_template"), F.collect_list(common).alias("_common")
+    ).write.parquet(folder)
     joined = pages.join(spark.read.parquet(folder), "_host", "left")
     main_text = F.arrow_udf(_main_text, "string")
-    return joined.withColumn("main_text", main_text(F.col(html_col), F.col("_template"))).drop("_host", "_template")
+    return joined.withColumn("main_text", main_text(F.col(html_col), F.col("_template"), F.col("_common"))).drop(
+        "_host", "_template", "_common"
+    )

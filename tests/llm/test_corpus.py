@@ -102,6 +102,14 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (101, 102, 103, 104)] == ["", "", "cut off &am", "m"]
 
 
+def test_main_text_keeps_what_near_copies_of_an_article_share(spark):
+    body = "<div><p>The old bridge was closed on Monday.</p></div><section>Nobody knows yet when it will open again.</section>"
+    rows = [(i, "http://a.example/x", f"<article><h1>Day {i}</h1>{body}</article>") for i in range(10)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for r in extract_main_text(df).collect():
+        assert r.main_text == f"Day {r.page_id}\nThe old bridge was closed on Monday.\nNobody knows yet when it will open again."
+
+
 def test_url_verdicts(spark):
     rules = [UrlRule("org", "/", "allow"), UrlRule("bad.org", "/x/", "block")]
     rows = [(i, f"http://spam.example.com/{i}") for i in range(60)] + [(i, f"http://Fine.example.net/{i}?q#f") for i in range(60, 120)]
