@@ -5,7 +5,8 @@ host each occurs. Subtrees that recur are the site's template and are deleted. W
 marks as menu, footer, advert, form or the like goes as well, so hosts with few pages are
 handled too. Paragraphs and headings inside an article are never taken for template,
 however often they recur, and nothing that makes up most of an article is: near copies of
-an article share it. On pages that mark no article, only what stands on most of the host's pages is template whatever its size.
+an article share it. On pages that mark no article, the text of the whole page counts as one;
+there only what stands on most of the host's pages is template whatever its size.
 """
 
 from __future__ import annotations
@@ -112,7 +113,9 @@ class _Page(HTMLParser):
             self.pieces.append(_BREAK)
 
     def article_hash(self) -> int:
-        """Of the articles or mains."""
+        """Of the articles or mains; of the whole text on a page without any."""
+        if not any(self.roots.values()):
+            self.article.update(self.text(set(), set()).encode("utf-8", "replace"))
         return self.article.intdigest() - (1 << 63)
 
     def text(self, template: set[int], common: set[int]) -> str:

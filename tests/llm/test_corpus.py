@@ -102,6 +102,20 @@ def test_main_text_of_pages(spark):
     assert [got[i] for i in (101, 102, 103, 104)] == ["", "", "cut off &am", "m"]
 
 
+def test_main_text_of_pages_without_article_elements(spark):
+    menu = "<div><a>Start page</a> <a>All our stories</a> <a>Write to us</a></div>"
+    copied = "<div><p>The old bridge was closed on Monday.</p><p>Nobody knows yet when it will open again.</p></div>"
+    rows = [(i, "http://a.example/x", f"<body>{menu}<div><h2>Summary</h2><p>Words {i}.</p></div></body>") for i in range(20)]
+    rows += [(i, "http://a.example/x", f"<body>{menu}<div><p>Only {i}.</p></div></body>") for i in range(20, 50)]
+    rows += [(i, "http://a.example/x", f"<body>{menu}<h1>Day {i}</h1>{copied}</body>") for i in range(50, 62)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.main_text for r in extract_main_text(df).collect()}
+    assert all(got[i] == f"Summary\nWords {i}." for i in range(20))
+    assert all(got[i] == f"Only {i}." for i in range(20, 50))
+    bridge = "The old bridge was closed on Monday.\nNobody knows yet when it will open again."
+    assert all(got[i] == f"Day {i}\n{bridge}" for i in range(50, 62))
+
+
 def test_main_text_keeps_what_near_copies_of_an_article_share(spark):
     body = "<div><p>The old bridge was closed on Monday.</p></div><section>Nobody knows yet when it will open again.</section>"
     rows = [(i, "http://a.example/x", f"<article><h1>Day {i}</h1>{body}</article>") for i in range(10)]
