@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import bpe, minhash, simhash
+from reelstats.llm import bpe, minhash, simhash, word_bpe
+from reelstats.llm.collocations import collocations
 from reelstats.llm.decontaminate import find_benchmark_passages
 from reelstats.llm.html_text import extract_main_text
 from reelstats.llm.quality import fit_quality_model, with_quality
@@ -18,6 +19,7 @@ from reelstats.llm.sharding import interleaved_shards
 from reelstats.llm.substrings import remove_repeated_passages
 from reelstats.llm.token_counts import count_tokens
 from reelstats.llm.url_reputation import UrlRule, judge_urls
+from reelstats.llm.whitening import fixed_point, whiten
 from reelstats.session import ship_library
 
 URL_RULES = (
@@ -144,3 +146,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes every document with a vocabulary of lower-case words and decodes it again, with digests of both."""
+    path = _tokenizer_file("word_bpe_49k.json")
+    ids = word_bpe.encode_words(F.col("text"), path)
+    encoded = _table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decode_words(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the 32 strongest components, each scaled to variance one."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("vector"))
+    return whiten(vectors, "vec_id", "vector", components=32)
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"), at_least=30, kept_percent=80, top=2000)

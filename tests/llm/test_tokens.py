@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstats.llm import bpe
+from reelstats.llm import bpe, queries, word_bpe
 from reelstats.llm.token_counts import count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,3 +57,38 @@ def test_token_counts_equal_the_library(texts):
     library = Tokenizer.from_file(path)
     for row in texts.withColumn("n", count_tokens(F.col("text"), path)).collect():
         assert row.n == len(library.encode(row.text or "", add_special_tokens=False).ids)
+
+
+def test_word_ids_equal_the_library(texts):
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    encoded = texts.withColumn("ids", word_bpe.encode_words(F.col("text"), path))
+    for row in encoded.withColumn("decoded", word_bpe.decode_words(F.col("ids"), path)).collect():
+        assert row.ids == library.encode(row.text or "", add_special_tokens=False).ids
+        assert row.decoded == library.decode(row.ids, skip_special_tokens=False)
+
+
+def test_a_pair_that_a_merge_creates_can_go_first():
+    """Made-up merges in which "ab" + "a" ranks before "a" + "b"."""
+    names = ["a", "b", "ab", "aba"]
+    merges = word_bpe.PairMerges({n: i for i, n in enumerate(names)}, [("ab", "a"), ("a", "b")])
+    assert merges.apply([[0, 1, 0, 1], [], [1, 0], [0, 1, 0, 1, 0]]) == [[3, 1], [], [1, 0], [3, 1, 0]]
+
+
+def test_word_encoder_forgets_without_changing_ids():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        content = f.read()
+    texts = [f"word{i} Word{i + 1}\n<|endoftext|>" for i in range(50)]
+    small, large = word_bpe.WordEncoder(content, limit=20), word_bpe.WordEncoder(content)
+    assert [small.encode([t])[0] for t in texts] == large.encode(texts)
+
+
+def test_word_round_trip_of_the_documents(spark, sf0001):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    found = {r.doc_id: r for r in queries.word_bpe_round_trip(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
+    assert len(found) == len(docs)
+    for doc_id, text in docs:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        assert list(found[doc_id]) == [doc_id, len(ids), *digests]
