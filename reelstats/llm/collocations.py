@@ -4,14 +4,15 @@ A stripe is the counter of the words that follow one prefix (no word, or up to t
 stripes of their texts, Spark adds them up entry by entry, and everything else is read off the sums:
 how often a phrase and its parts occur, and the most frequent phrase around each phrase.
 
-Most word sequences are too rare to matter. A first pass counts words and pairs by 64-bit hashes and marks
-the frequent ones in a bitmap of fixed size; stripes hold only sequences whose words and pairs are marked.
-Two hashes that meet let a rare sequence through, which is then counted exactly and dropped.
+Most word sequences are too rare to matter. So words and pairs are first counted by 64-bit hashes, and then
+triples of frequent pairs. The frequent ones are marked in a bitmap of fixed size, and stripes hold only sequences
+whose shorter parts are all marked. Hashes that meet let a rare sequence through; it is counted exactly and dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,21 +71,36 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, np.
         yield {lang: np.concatenate(parts) for lang, parts in found.items()}, list(numbers)
 
 
-def _hashes(lang: str, row: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of each pair of neighbours, different in every language."""
-    from xxhash import xxh3_64_intdigest
+def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - _BITMAP_BITS)
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    seed = xxh3_64_intdigest(lang.encode()) | 1
-    of_word = np.fromiter((xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[row]
-    return of_word * _MIX, (of_word[:-1] * _MIX + of_word[1:]) * _MIX
 
+def _sequences(lang: str, row: np.ndarray, words: list[bytes], bitmap: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and hashes of all words, then of all pairs and so on, if the bitmap marks every shorter part."""
+    from xxhash import xxh3_64_intdigest
 
-def _hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seed = xxh3_64_intdigest(lang.encode())  # the same word counts anew in every language
+    of_word = np.fromiter((xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[row]
+    starts = np.flatnonzero(row)
+    hashes = of_word[starts]
+    for length in range(1, LONGEST + 1):
+        yield starts, hashes
+        kept = _marked(hashes, bitmap)
+        starts, hashes = starts[kept], hashes[kept]
+        begins = np.zeros(len(row) + 1, dtype=bool)
+        begins[starts] = True
+        longer = begins[starts + 1]
+        starts, hashes = starts[longer], hashes[longer]
+        hashes = (hashes * _MIX + of_word[starts + length]) * _MIX
+
+
+def _hash_counts(batches: Iterator[pa.RecordBatch], lengths: tuple[int, ...], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     for rows, words in _portions(batches):
         for lang, row in rows.items():
-            of_word, of_pair = _hashes(lang, row, words)
-            real = row != 0
-            found, n = np.unique(np.concatenate([of_word[real], of_pair[real[:-1] & real[1:]]]), return_counts=True)
+            sequences = islice(_sequences(lang, row, words, bitmap), max(lengths))
+            wanted = [hashes for length, (_, hashes) in enumerate(sequences, 1) if length in lengths]
+            found, n = np.unique(np.concatenate(wanted), return_counts=True)
             yield pa.record_batch({"hash": found.view(np.int64), "n": n})
 
 
@@ -94,22 +110,16 @@ def _entries(lang: str, prefixes: list, words: list, n) -> pa.RecordBatch:
 
 
 def _stripes(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    def marked(hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - _BITMAP_BITS)
-        return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     for rows, words in _portions(batches):
         for lang, row in rows.items():
-            of_word, of_pair = _hashes(lang, row, words)
-            real = row != 0
-            yield _entries(lang, [None], [None], [np.count_nonzero(real)])
-            pair = real[:-1] & real[1:] & marked(of_pair)
-            at = np.flatnonzero(real & marked(of_word))
+            yield _entries(lang, [None], [None], [np.count_nonzero(row)])
             prefixes, prefix_of = [b""], np.zeros(len(row), dtype=np.int64)
-            for length in range(1, LONGEST + 1):
-                last = row[at + length - 1]
+            for length, (starts, hashes) in enumerate(_sequences(lang, row, words, bitmap), 1):
+                if length < LONGEST:
+                    starts = starts[_marked(hashes, bitmap)]
+                last = row[starts + length - 1]
                 entries, first, entry_of, n = np.unique(
-                    prefix_of[at] * len(words) + last, return_index=True, return_inverse=True, return_counts=True
+                    prefix_of[starts] * len(words) + last, return_index=True, return_inverse=True, return_counts=True
                 )
                 before = [prefixes[p] for p in (entries // len(words)).tolist()]
                 after = [words[w] for w in last[first].tolist()]
@@ -117,9 +127,20 @@ def _stripes(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[
                     part = slice(i, i + 50_000)
                     yield _entries(lang, before[part], after[part], n[part])
                 prefixes = [b"%b %b" % x if x[0] else x[1] for x in zip(before, after)]
-                prefix_of[at] = entry_of
-                at = at[at + length < len(row)]
-                at = at[pair[at + length - 1]]
+                prefix_of[starts] = entry_of
+
+
+def _mark_frequent(texts: DataFrame, lengths: tuple[int, ...], bitmap: np.ndarray, at_least: int) -> np.ndarray:
+    """A bitmap of the sequences of these lengths that occur often and whose shorter parts the given one marks."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    counts = texts.mapInArrow(lambda batches: _hash_counts(batches, lengths, shared.value), "hash long, n long")
+    frequent = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+    place = F.shiftrightunsigned("hash", 64 - _BITMAP_BITS) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    found = np.zeros_like(bitmap)
+    for block, bits in frequent.groupBy(F.bitmap_bucket_number(place)).agg(bits).toLocalIterator():
+        found[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return found
 
 
 def phrase_stripes(docs: DataFrame, text: str, lang: str, at_least: int) -> DataFrame:
@@ -132,16 +153,9 @@ def phrase_stripes(docs: DataFrame, text: str, lang: str, at_least: int) -> Data
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    frequent = texts.mapInArrow(_hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("hash", 64 - _BITMAP_BITS) + 1
-    blocks = (
-        frequent.where(F.col("n") >= at_least)
-        .groupBy(F.bitmap_bucket_number(place).alias("block"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
-    bitmap = np.zeros((1 << _BITMAP_BITS) // 8, dtype=np.uint8)
-    for block, bits in blocks.toLocalIterator():  # at most 4,096 blocks of 4 KB
-        bitmap[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    everything = np.full((1 << _BITMAP_BITS) // 8, 255, dtype=np.uint8)
+    bitmap = _mark_frequent(texts, (1, 2), everything, at_least)
+    bitmap = bitmap | _mark_frequent(texts, (3,), bitmap, at_least)
     shared = spark.sparkContext.broadcast(bitmap)
     stripes = texts.mapInArrow(lambda batches: _stripes(batches, shared.value), "lang string, prefix string, next string, n long")
     return stripes.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
@@ -158,9 +172,10 @@ def collocations(
 
     ``a`` is how often a phrase occurs, at least ``at_least`` times; ``l`` and ``r`` are the counts of the two
     parts at its weakest cut, where ``2,000,000 * a / (l + r)``, rounded down, is least. That is the score:
-    a million if neither part occurs elsewhere. ``n`` counts all words of the language. A phrase is left out if one word more before or after it
-    still keeps ``kept_percent`` percent of its occurrences. Letters A to Z are lower-cased; phrases don't cross
-    punctuation or line ends. Null and empty texts have no words, and other columns are ignored.
+    a million if neither part occurs elsewhere. ``n`` counts all words of the language. A phrase is left out if
+    one word more before or after it still keeps ``kept_percent`` percent of its occurrences. Letters A to Z are
+    lower-cased; phrases don't cross punctuation or line ends. Null and empty texts have no words, and other columns
+    are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     stripes = phrase_stripes(docs, text, lang, at_least).checkpoint()
