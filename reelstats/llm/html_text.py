@@ -3,7 +3,8 @@
 Every element's subtree is hashed, and Spark counts in how many different articles of a
 host each occurs. Subtrees that recur are the site's template and are deleted. What a page
 marks as menu, footer, advert, form or the like goes as well, so hosts with few pages are
-handled too. Paragraphs and headings inside an article are never taken for template,
+handled too. A class name alone never deletes an article or most of a page's text: layouts are
+called ``no-sidebar`` or ``has-comments``. Paragraphs and headings inside an article are never taken for template,
 however often they recur, and nothing that makes up most of an article is: near copies of
 an article share it. On pages that mark no article, the text of the whole page counts as one;
 there only what stands on most of the host's pages is template whatever its size.
@@ -44,11 +45,12 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
-        self.open: list[tuple[str, int, bool, xxhash.xxh3_64]] = []  # tag, first piece, marked as no text, hash
+        self.open: list[tuple[str, int, list, xxhash.xxh3_64]] = []  # tag, first piece, list that its span goes to, hash
         self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, first piece, end, container; what may be template
-        self.dropped: list[tuple[int, int]] = []
+        self.dropped: list[tuple[int, int]] = []  # for their tags
+        self.named: list[tuple[int, int]] = []  # marked by a class, id or role
+        self.plain: list[tuple[int, int]] = []
         self.roots: dict[str, list[tuple[int, int]]] = {"article": [], "main": []}
-        self.article = xxhash.xxh3_64()
         self.within = 0  # open articles and mains
         self.feed(_OPEN_TAG.sub("", html))  # a page cut off inside a tag
         self.close()
@@ -65,9 +67,11 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        marked = tag in NEVER_TEXT or (tag == "header" and not self.within) or not MARKS.isdisjoint(re.split(r"[^a-z]+", names))
+        spans = self.plain if tag in ("html", "body") or MARKS.isdisjoint(re.split(r"[^a-z]+", names)) else self.named
+        if tag in NEVER_TEXT or (tag == "header" and not self.within):
+            spans = self.dropped
         self.within += tag in self.roots
-        self.open.append((tag, len(self.pieces), marked and tag not in ("html", "body"), xxhash.xxh3_64(tag)))
+        self.open.append((tag, len(self.pieces), spans, xxhash.xxh3_64(tag)))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -95,28 +99,23 @@ class _Page(HTMLParser):
                 break
 
     def _end(self) -> None:
-        tag, first, marked, digest = self.open.pop()
+        tag, first, spans, digest = self.open.pop()
         span = (first, len(self.pieces))
         value = digest.intdigest() - (1 << 63)
         if self.open:
             self.open[-1][3].update(digest.digest())
-        if marked:
-            self.dropped.append(span)
+        spans.append(span)
         if tag in self.roots:
             self.within -= 1
-            if not marked:
-                self.roots[tag].append(span)
-                self.article.update(digest.digest())
+            self.roots[tag].append(span)
         elif tag not in ("html", "body") and (tag in CONTAINERS or (tag in TEXT_BLOCKS and not self.within)):
             self.subtrees.append((value, *span, tag in CONTAINERS))
         if tag in TEXT_BLOCKS or tag in CONTAINERS:
             self.pieces.append(_BREAK)
 
     def article_hash(self) -> int:
-        """Of the articles or mains; of the whole text on a page without any."""
-        if not any(self.roots.values()):
-            self.article.update(self.text(set(), set()).encode("utf-8", "replace"))
-        return self.article.intdigest() - (1 << 63)
+        """Of the text that is left without knowing the site's template."""
+        return xxhash.xxh3_64_intdigest(self.text(set(), set()).encode("utf-8", "replace")) - (1 << 63)
 
     def text(self, template: set[int], common: set[int]) -> str:
         """The article's blocks, one a line, without the subtrees whose hash is in ``template``.
@@ -132,6 +131,8 @@ class _Page(HTMLParser):
                 doubtful.append((a, b))
         inside = self._depths(roots or [(0, len(self.pieces))])
         kept = [i and not d for i, d in zip(inside, self._depths(dropped))]
+        if self.named:
+            kept = [k and not d for k, d in zip(kept, self._depths(self._beside_the_text(roots, kept)))]
         if doubtful:
             without = [k and not d for k, d in zip(kept, self._depths(doubtful))]
             if 2 * self._size(without) >= self._size(kept):
@@ -140,6 +141,22 @@ class _Page(HTMLParser):
         blocks = (" ".join(block.split()) for block in "".join(out).split(_BREAK))
         return "\n".join(b for b in blocks if b)
 
+    def _beside_the_text(self, roots: list[tuple[int, int]], kept: list[bool]) -> list[tuple[int, int]]:
+        """The spans with a telling name that hold neither most of the kept text nor an article.
+
+        Articles under half as long as the longest don't count: they are teasers of other pages.
+        """
+        before = [0, *accumulate(len(p.strip()) * (k and p != _BREAK) for p, k in zip(self.pieces, kept))]
+        longest = max((before[b] - before[a] for a, b in roots), default=0)
+        ends = {a: b for a, b in roots if 2 * (before[b] - before[a]) >= max(longest, 1)}
+        begun = [0, *accumulate(at in ends for at in range(len(self.pieces)))]
+
+        def beside(a: int, b: int) -> bool:
+            holds_article = a < b and (ends.get(a, b + 1) <= b or begun[b] > begun[a + 1])
+            return not holds_article and 2 * (before[b] - before[a]) < before[-1]
+
+        return [span for span in self.named if beside(*span)]
+
     def _depths(self, spans: list[tuple[int, int]]) -> list[int]:
         """How many of the spans hold each piece."""
         marks = [0] * (len(self.pieces) + 1)
@@ -177,20 +194,19 @@ def extract_main_text(
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
-    pages = pages.drop("main_text").withColumn("_host", url_host(F.col(url_col)))
+    columns = F.struct(*[pages[name] for name in pages.columns if name != "main_text"]).alias("page")
+    pages = pages.select(columns, url_host(pages[url_col]).alias("host"), pages[html_col].alias("html"))
     subtrees = F.arrow_udf(_subtrees, "struct<article:bigint,subtrees:array<bigint>>")
-    found = pages.select("_host", subtrees(F.col(html_col)).alias("found")).select("_host", "found.*").checkpoint()
-    sizes = found.groupBy("_host").agg(F.countDistinct("article").alias("n"))
-    seen = found.select("_host", "article", F.explode("subtrees").alias("subtree")).distinct()
-    seen = seen.groupBy("_host", "subtree").agg(F.count("*").alias("articles")).where(F.col("articles") >= min_articles)
-    template = seen.join(sizes, "_host").where(F.col("articles") >= min_share * F.col("n"))
+    found = pages.select("host", subtrees("html").alias("found")).select("host", "found.*").checkpoint()
+    sizes = found.groupBy("host").agg(F.countDistinct("article").alias("n"))
+    seen = found.select("host", "article", F.explode("subtrees").alias("subtree")).distinct()
+    seen = seen.groupBy("host", "subtree").agg(F.count("*").alias("articles")).where(F.col("articles") >= min_articles)
+    template = seen.join(sizes, "host").where(F.col("articles") >= min_share * F.col("n"))
     folder = new_output_dir(spark, "site-templates")  # written, so that its size decides how it is joined
     common = F.when(2 * F.col("articles") > F.col("n"), F.col("subtree"))
-    template.groupBy("_host").agg(
-        F.collect_list("subtree").alias("_template"), F.collect_list(common).alias("_common")
+    template.groupBy("host").agg(
+        F.collect_list("subtree").alias("template"), F.collect_list(common).alias("common")
     ).write.parquet(folder)
-    joined = pages.join(spark.read.parquet(folder), "_host", "left")
+    joined = pages.join(spark.read.parquet(folder), "host", "left")
     main_text = F.arrow_udf(_main_text, "string")
-    return joined.withColumn("main_text", main_text(F.col(html_col), F.col("_template"), F.col("_common"))).drop(
-        "_host", "_template", "_common"
-    )
+    return joined.select("page", main_text("html", "template", "common").alias("main_text")).select("page.*", "main_text")

@@ -28,13 +28,13 @@ class PairMerges:
         self.merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         self.rank = {(a, b): rank for rank, (a, b, _) in reversed(list(enumerate(self.merges)))}
 
-    def apply(self, pieces: list[list[int]]) -> list[list[int]]:
-        """Merges the symbols of each piece until no pair is left that can merge."""
+    def apply(self, pieces: list[list[int]]) -> list[bytes]:
+        """Merges the symbols of each piece until no pair is left that can merge; gives packed 32-bit integers."""
         symbols = [s for piece in pieces for s in (*piece, _BETWEEN)]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         rank_of, places = self.rank.get, {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if (rank := rank_of(pair)) is not None:
+        for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))):
+            if rank is not None:
                 places.setdefault(rank, []).append(at)
         active = list(places)
         heapify(active)
@@ -47,41 +47,42 @@ class PairMerges:
                 if symbols[at] != first or symbols[other] != second:
                     continue  # an earlier merge took one of the two
                 symbols[at], symbols[other] = merged, _MERGED
-                after[at] = after[other]
-                before[after[at]] = at
-                overtaken = False
-                for left, right in ((before[at], at), (at, after[at])):
-                    new = rank_of((symbols[left], symbols[right])) if left >= 0 else None
+                after[at] = right = after[other]
+                before[right] = at
+                left = before[at]  # -1 before the first symbol: the last one, which ends a piece
+                from_left, from_here = rank_of((symbols[left], merged)), rank_of((merged, symbols[right]))
+                for new, start in ((from_left, left), (from_here, at)):
                     if new is not None:
-                        if new not in places:
+                        if new in places:
+                            places[new].append(start)
+                        else:
+                            places[new] = [start]
                             heappush(active, new)
-                        places.setdefault(new, []).append(left)
-                        overtaken |= new < rank
-                if overtaken:  # the new pair goes first
-                    if done < len(waiting):
+                if from_left is not None and from_left < rank or from_here is not None and from_here < rank:
+                    if done < len(waiting):  # the new pair goes first
                         places.setdefault(rank, []).extend(waiting[done:])
                         heappush(active, rank)
                     break
-        out, piece = [], []
-        for symbol in symbols:
-            if symbol == _BETWEEN:
-                out.append(piece)
-                piece = []
-            elif symbol != _MERGED:
-                piece.append(symbol)
-        return out
+        left_over = np.array(symbols, dtype=np.int32)
+        left_over = left_over[left_over != _MERGED]
+        ends = (4 * np.flatnonzero(left_over == _BETWEEN)).tolist()
+        packed = left_over.tobytes()
+        return [packed[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
 
 
 class WordEncoder:
     """Token ids of texts by the content of a tokenizer file; remembers up to ``limit`` words and pieces."""
 
     def __init__(self, content: str, limit: int = 500_000):
+        import regex
         from tokenizers import Tokenizer
 
         settings = json.loads(content)
-        model = settings["model"]
-        if model["type"] != "BPE" or model["continuing_subword_prefix"] or settings["decoder"]:
-            raise ValueError("only BPE files without a subword prefix and without a decoder are supported")
+        model, normalizer, pre_tokenizer = settings["model"], settings["normalizer"], settings["pre_tokenizer"]
+        steps = [step["type"] for step in normalizer["normalizers"] + pre_tokenizer["pretokenizers"]]
+        if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or model["type"] != "BPE" or settings["decoder"]:
+            raise ValueError("only lower-casing BPE files with one split pattern and no decoder are supported")
+        self.pattern = regex.compile(pre_tokenizer["pretokenizers"][0]["pattern"]["Regex"])
         self.library, self.limit = Tokenizer.from_str(content), limit
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -103,16 +104,22 @@ class WordEncoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def _learn(self, words: list[str]) -> None:
-        parts = {word: self._split(word) for word in words}
-        new = list({p for found in parts.values() for p in found} - self.pieces.keys())
-        symbols = [[self.vocabulary[c] for c in (*p[:-1], p[-1] + self.word_end)] for p in new]
-        self.pieces.update((p, np.array(ids, np.int32).tobytes()) for p, ids in zip(new, self.merges.apply(symbols)))
-        self.words.update((word, b"".join(map(self.pieces.__getitem__, found))) for word, found in parts.items())
+        parts = [self._split(word) for word in words]
+        new = list({p for found in parts for p in found} - self.pieces.keys())
+        number, end = self.vocabulary.__getitem__, self.word_end
+        symbols = [[*map(number, p[:-1]), number(p[-1] + end)] for p in new]
+        self.pieces.update(zip(new, self.merges.apply(symbols)))
+        ids = self.pieces.__getitem__
+        self.words.update((word, b"".join(map(ids, found))) for word, found in zip(words, parts))
 
     def _split(self, word: str) -> list[str]:
-        normal, split = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
         parts = self.at_special.split(word) if self.at_special else [word]
-        return [p for x in parts for p in ([x] if x in self.special else [p for p, _ in split(normal(x))])]
+        return [p for part in parts for p in ([part] if part in self.special else self._pieces(part))]
+
+    def _pieces(self, word: str) -> list[str]:
+        if word.isascii() and word.isprintable():  # its own normal form but for capitals, and its own bytes
+            return self.pattern.findall(word.lower())
+        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))]
 
 
 @lru_cache(maxsize=2)
@@ -148,8 +155,9 @@ def decode_words(ids: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        names = _names(content)
-        return pa.array((" ".join(map(names.__getitem__, row.as_py() or ())) for row in rows), pa.string())
+        names = list(map(_names(content).__getitem__, rows.flatten().to_pylist()))
+        ends = np.cumsum(rows.value_lengths().fill_null(0)).tolist()
+        return pa.array((" ".join(names[start:end]) for start, end in zip([0, *ends], ends)), pa.string())
 
     return decode(ids)
 

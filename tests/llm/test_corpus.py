@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -124,6 +125,59 @@ def test_main_text_keeps_what_near_copies_of_an_article_share(spark):
         assert r.main_text == f"Day {r.page_id}\nThe old bridge was closed on Monday.\nNobody knows yet when it will open again."
 
 
+LAYOUTS = [
+    '<div class="content-sidebar-wrap"><article>{}</article></div>',
+    '<div class="layout no-sidebar"><article>{}</article></div>',
+    '<div class="post has-comments"><article>{}</article></div>',
+    '<article class="post no-sidebar">{}</article>',
+    '<div class="no-sidebar"><div>{}</div></div>',
+    '<main class="has-comments">{}</main>',
+    '<div class="no-sidebar"><article>{}</article></div><div class="related"><article>More</article></div>',
+    '<article>{}<span class="share">Send it</span></article>',
+    '<article><span class="share">Send it</span>{}</article>',
+]
+
+
+def test_main_text_survives_the_names_of_layouts(spark):
+    text = "<p>The old bridge was closed on Monday.</p>"
+    rows = [(i, f"http://{i}.example/", layout.format(text)) for i, layout in enumerate(LAYOUTS)]
+    lists = "".join(f'<article class="has-comments"><p>Entry {i} of the list</p></article>' for i in range(9))
+    rows.append((100, "http://list.example/", lists))
+    got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(len(LAYOUTS))] == ["The old bridge was closed on Monday."] * len(LAYOUTS)
+    assert got[100].count("\n") == 8
+
+
+def test_template_inside_articles_is_found_by_counting(spark):
+    """A menu and a notice without telling names stand inside the articles, at places that change."""
+    draw = random.Random(3)
+    menu = "<ul><li>Start page</li><li>All our stories</li></ul>"
+    notice = "<section><p>We changed our terms.</p></section>"
+    rows, blocks = [], {}
+    for i in range(40):
+        own = [f"<div><p>Paragraph {i} {k} about the bridge, the river and the town.</p></div>" for k in range(3)]
+        once = ["<div><p>Shared by few.</p></div>"] if i < 9 else []
+        blocks[i] = draw.sample([menu, notice, *own, *once], 5 + len(once))
+        rows.append((i, "http://a.example/x", f"<article>{''.join(blocks[i])}</article>", "x", i))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, host string, _host int")
+
+    counts = Counter(block for page in blocks.values() for block in page)
+    for least in (10, 5, 1000):
+        found = extract_main_text(df, min_articles=least)
+        assert found.columns == [*df.columns, "main_text"]
+        for r in found.collect():
+            kept = [b for b in blocks[r.page_id] if counts[b] < least]
+            words = re.sub(r"(<[^>]*>)+", "\n", "".join(kept)).strip()
+            assert r.main_text == words and (r.host, r._host) == ("x", r.page_id)
+
+
+def test_main_text_of_a_very_long_page(spark):
+    body = "".join(f'<p class="share">x</p><p>Line {i}</p>' for i in range(60_000))
+    df = spark.createDataFrame([("http://a.example/", f"<article>{body}</article>")] * 2, "url string, html string")
+    assert [r.main_text for r in extract_main_text(df).collect()] == ["\n".join(f"Line {i}" for i in range(60_000))] * 2
+    assert extract_main_text(df.limit(0)).count() == 0
+
+
 def test_url_verdicts(spark):
     rules = [UrlRule("org", "/", "allow"), UrlRule("bad.org", "/x/", "block")]
     rows = [(i, f"http://spam.example.com/{i}") for i in range(60)] + [(i, f"http://Fine.example.net/{i}?q#f") for i in range(60, 120)]
