@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -70,8 +71,30 @@ class PairMerges:
         return [packed[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
 
 
+class _Memory:
+    """Values that were worked out before; forgets those not asked for while ``limit`` others came."""
+
+    def __init__(self, limit: int):
+        self.limit, self.new, self.old = limit, {}, {}
+
+    def recall(self, keys: set[str], compute: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
+        """A dictionary that holds at least the values of ``keys``."""
+        if len(self.new) + len(keys) > self.limit:
+            self.new, self.old = {}, self.new
+        missing = keys - self.new.keys()
+        known = missing & self.old.keys() if self.old else ()
+        self.new.update(zip(known, map(self.old.__getitem__, known)))
+        if missing := list(missing.difference(known)):
+            self.new.update(zip(missing, compute(missing)))
+        return self.new
+
+
 class WordEncoder:
-    """Token ids of texts by the content of a tokenizer file; remembers up to ``limit`` words and pieces."""
+    """Token ids of texts by the content of a tokenizer file.
+
+    Up to ``limit`` words and as many pieces are remembered. When they are full, a new memory starts and
+    takes over what is used again, so frequent words are never encoded twice.
+    """
 
     def __init__(self, content: str, limit: int = 500_000):
         import regex
@@ -83,34 +106,27 @@ class WordEncoder:
         if steps != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or model["type"] != "BPE" or settings["decoder"]:
             raise ValueError("only lower-casing BPE files with one split pattern and no decoder are supported")
         self.pattern = regex.compile(pre_tokenizer["pretokenizers"][0]["pattern"]["Regex"])
-        self.library, self.limit = Tokenizer.from_str(content), limit
+        self.library = Tokenizer.from_str(content)
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.vocabulary, self.word_end = model["vocab"], model["end_of_word_suffix"] or ""
         self.merges = PairMerges(self.vocabulary, [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.pieces = {name: np.int32(i).tobytes() for name, i in self.special.items()}
+        self.words, self.pieces = _Memory(limit), _Memory(limit)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, packed as 32-bit integers."""
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        wanted = set().union(*cut)
-        if len(self.words) + len(wanted) > self.limit:
-            self._forget()
-        self._learn([word for word in wanted if word not in self.words])
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        words = self.words.recall(set().union(*cut), self._learn)
+        return [b"".join(map(words.__getitem__, row)) for row in cut]
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> list[bytes]:
         parts = [self._split(word) for word in words]
-        new = list({p for found in parts for p in found} - self.pieces.keys())
-        number, end = self.vocabulary.__getitem__, self.word_end
-        symbols = [[*map(number, p[:-1]), number(p[-1] + end)] for p in new]
-        self.pieces.update(zip(new, self.merges.apply(symbols)))
-        ids = self.pieces.__getitem__
-        self.words.update((word, b"".join(map(ids, found))) for word, found in zip(words, parts))
+        ids = self.pieces.recall({p for found in parts for p in found}, self._merge).__getitem__
+        return [ids(found[0]) if len(found) == 1 else b"".join(map(ids, found)) for found in parts]
+
+    def _merge(self, pieces: list[str]) -> list[bytes]:
+        number, end, special = self.vocabulary.__getitem__, self.word_end, self.special
+        return self.merges.apply([[special[p]] if p in special else [*map(number, p[:-1]), number(p[-1] + end)] for p in pieces])
 
     def _split(self, word: str) -> list[str]:
         parts = self.at_special.split(word) if self.at_special else [word]
