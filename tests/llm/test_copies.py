@@ -93,11 +93,11 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 20, 300])
-def test_benchmark_passages(spark, rows, slice_bytes):
+@pytest.mark.parametrize("broadcast_runs", [1000, 0])
+def test_benchmark_passages(spark, rows, broadcast_runs):
     text = next(t for _, t, _ in rows if len(words(t)) > 40)
     items = [("a", " ".join(words(text)[5:25]).upper()), ("b", " ".join(words(text)[20:24])), ("c", None), ("d", "?!"),
-             ("e", "never seen"), ("a2", " ".join(words(text)[5:25])), (None, " ".join(words(text)[30:40]))]
+             ("e", "never seen"), ("f", words(text)[3] + " " + words(text)[4]), ("g", words(text)[9]), ("a2", " ".join(words(text)[5:25])), (None, " ".join(words(text)[30:40]))]
 
     def fold(t):
         return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (t or "").lower())
@@ -113,7 +113,7 @@ def test_benchmark_passages(spark, rows, slice_bytes):
             names |= {name} if found and name else set()
         want[d, t] = (len(w), hit, sorted(names))
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for r in find_benchmark_passages(spark.createDataFrame(rows, SCHEMA), benchmark, slice_bytes=slice_bytes).collect():
+    for r in find_benchmark_passages(spark.createDataFrame(rows, SCHEMA), benchmark, broadcast_runs=broadcast_runs).collect():
         hits = r.benchmark_hits
         assert (hits.n_words, {i for a, b in hits.spans for i in range(a, b)}, hits["items"]) == want[r.doc_id, r.text]
     assert any(h for _, h, _ in want.values())
@@ -139,3 +139,15 @@ def test_texts_edited_by_the_next(spark):
     got = {(r.id, r.text): (r.edited_text, r.next_text) for r in found}
     assert got == {(9, "é"): ("é", ""), (7, ""): ("", "bbbbbb"), (5, "bbbbbb"): ("bbbaaa", "aaaa"),
                    (5, "zz"): ("za", "aaaa"), (1, "aaaa"): ("aaé", "é"), (None, "cccc"): ("cc", None)}
+
+
+def test_benchmark_passages_of_repeated_words_long_texts_and_empty_tables(spark):
+    items = spark.createDataFrame([(1, "la " * 12 + "end"), (2, "x y"), (3, "la " * 12 + "end")], "item_id long, text string")
+    long = "a " * 200_000 + "la " * 30 + "x.y " + "b " * 200_000
+    docs = spark.createDataFrame([(long,), (long,), ("la " * 9,), ("x Y x y z",), (None,)], "text string")
+    found = [r.benchmark_hits for r in find_benchmark_passages(docs, items).collect()]
+    hits = sorted((h.n_words, [tuple(s) for s in h.spans], h["items"]) for h in found)
+    repeated = (400_032, [(200_000, 200_032)], ["1", "2", "3"])
+    assert hits == [(0, [], []), (5, [(0, 4)], ["2"]), (9, [], []), repeated, repeated]
+    assert find_benchmark_passages(docs.limit(0), items).count() == 0
+    assert {r.benchmark_hits["items"] == [] for r in find_benchmark_passages(docs, items.limit(0)).collect()} == {True}

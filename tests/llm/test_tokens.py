@@ -72,7 +72,8 @@ def test_a_pair_that_a_merge_creates_can_go_first():
     """Made-up merges in which "ab" + "a" ranks before "a" + "b"."""
     names = ["a", "b", "ab", "aba"]
     merges = word_bpe.PairMerges({n: i for i, n in enumerate(names)}, [("ab", "a"), ("a", "b")])
-    assert merges.apply([[0, 1, 0, 1], [], [1, 0], [0, 1, 0, 1, 0]]) == [[3, 1], [], [1, 0], [3, 1, 0]]
+    merged = merges.apply([[0, 1, 0, 1], [], [1, 0], [0, 1, 0, 1, 0]])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in merged] == [[3, 1], [], [1, 0], [3, 1, 0]]
 
 
 def test_word_encoder_forgets_without_changing_ids():
