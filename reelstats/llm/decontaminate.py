@@ -32,7 +32,7 @@ def _word_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
 
     if len(known) > 500_000:
         known.clear()
-    known.update((w, xxh3_64_intdigest(w)) for w in set(words) - known.keys())
+    known.update((w, xxh3_64_intdigest(w)) for w in set(words).difference(known))
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 

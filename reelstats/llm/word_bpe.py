@@ -36,7 +36,9 @@ class PairMerges:
         rank_of, places = self.rank.get, {}
         for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))):
             if rank is not None:
-                places.setdefault(rank, []).append(at)
+                if rank not in places:
+                    places[rank] = []
+                places[rank].append(at)
         active = list(places)
         heapify(active)
         while active:
@@ -51,15 +53,19 @@ class PairMerges:
                 after[at] = right = after[other]
                 before[right] = at
                 left = before[at]  # -1 before the first symbol: the last one, which ends a piece
-                from_left, from_here = rank_of((symbols[left], merged)), rank_of((merged, symbols[right]))
-                for new, start in ((from_left, left), (from_here, at)):
-                    if new is not None:
-                        if new in places:
-                            places[new].append(start)
-                        else:
-                            places[new] = [start]
-                            heappush(active, new)
-                if from_left is not None and from_left < rank or from_here is not None and from_here < rank:
+                from_left = rank_of((symbols[left], merged))
+                if from_left is not None:
+                    if from_left not in places:
+                        places[from_left] = []
+                        heappush(active, from_left)
+                    places[from_left].append(left)
+                from_here = rank_of((merged, symbols[right]))
+                if from_here is not None:
+                    if from_here not in places:
+                        places[from_here] = []
+                        heappush(active, from_here)
+                    places[from_here].append(at)
+                if active and active[0] < rank:
                     if done < len(waiting):  # the new pair goes first
                         places.setdefault(rank, []).extend(waiting[done:])
                         heappush(active, rank)
@@ -81,10 +87,9 @@ class _Memory:
         """A dictionary that holds at least the values of ``keys``."""
         if len(self.new) + len(keys) > self.limit:
             self.new, self.old = {}, self.new
-        missing = keys - self.new.keys()
-        known = missing & self.old.keys() if self.old else ()
-        self.new.update(zip(known, map(self.old.__getitem__, known)))
-        if missing := list(missing.difference(known)):
+        missing = keys.difference(self.new)
+        self.new.update((key, self.old[key]) for key in missing if key in self.old)
+        if missing := list(missing.difference(self.new)):
             self.new.update(zip(missing, compute(missing)))
         return self.new
 
