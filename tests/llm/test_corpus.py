@@ -203,3 +203,24 @@ def test_pipeline_keeps_the_columns_of_documents(spark, data_root):
         before = docs.count()
     done = corpus_pipeline.encode(spark, docs, data_dir)
     assert done.count() == before and done.where("not decodes").count() == 0
+
+
+def test_repeated_passages_stay_in_their_first_holder_only(spark, sf0001):
+    """After the stage no two documents share 13 words in a row, and no 13 words are lost that one had."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, sf0001)
+
+    def runs(rows):
+        found = {}
+        for r in rows:
+            words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
+            for i in range(len(words) - 12):
+                found.setdefault(tuple(words[i : i + 13]), set()).add(r.doc_id)
+        return found
+
+    before, after = runs(docs.collect()), runs(left.collect())
+    repeated = {run for run, holders in before.items() if len(holders) > 1}
+    assert repeated and not any(len(holders) > 1 for holders in after.values())
+    whole = {r.doc_id for r in docs.join(left.select("doc_id", F.col("text").alias("kept")), "doc_id").where("text = kept").collect()}
+    firsts = {run for run in repeated if min(before[run]) in whole}
+    assert firsts and all(after[run] == {min(before[run])} for run in firsts)
