@@ -98,7 +98,7 @@ def fit_quality_model(
         shards.append(spark.sparkContext.broadcast((k, n_shards, tables)))
 
     model = QualityModel(shards, 0.0, None, (None,) * len(_LIMITS), 0)
-    scored = _with_sums(trusted, F.col("text"), model).select("lang", "fold", "sums.*").drop("costs").checkpoint()
+    scored = _with_sums(trusted, F.col("text"), model).select("lang", "fold", "_quality_sums.*").drop("costs").checkpoint()
     total = scored.where("fold = 0").agg(F.sum("log_p"), F.sum("n_bytes")).first()
     if total[1]:
         model.typical, model.prior_bytes = -total[0] / total[1], prior_bytes
@@ -121,17 +121,17 @@ def with_quality(df: DataFrame, model: QualityModel, text_col: str = "text", lan
     scored = _with_sums(df.drop("perplexity", "max_perplexity", "accepted"), F.col(text_col), model)
     own = dict.fromkeys(_LIMITS, F.lit(None))
     if model.limits is not None:
-        limits = model.limits.select(F.col("lang").alias("_lang"), F.struct(*_LIMITS).alias("_limits"))
-        scored = scored.join(F.broadcast(limits), F.col(lang_col) == F.col("_lang"), "left")
-        own = {name: F.col(f"_limits.{name}") for name in _LIMITS}
+        limits = model.limits.select(F.col("lang").alias("_quality_lang"), F.struct(*_LIMITS).alias("_quality_limits"))
+        scored = scored.join(F.broadcast(limits), F.col(lang_col) == F.col("_quality_lang"), "left")
+        own = {name: F.col(f"_quality_limits.{name}") for name in _LIMITS}
     most, most_short, least_long = (
         F.coalesce(own[name], F.lit(other).cast("double")) for name, other in zip(_LIMITS, model.other_limits)
     )
-    mean, short_run, long_run = _scores(F.col("sums"), model)
-    fits = (F.col("sums.n_bytes") == 0) | ((mean <= most) & (short_run <= most_short) & (long_run >= least_long))
+    mean, short_run, long_run = _scores(F.col("_quality_sums"), model)
+    fits = (F.col("_quality_sums.n_bytes") == 0) | ((mean <= most) & (short_run <= most_short) & (long_run >= least_long))
     return scored.withColumns(
         {"perplexity": F.exp(mean), "max_perplexity": F.exp(most), "accepted": F.coalesce(fits, F.lit(True))}
-    ).drop("sums", "_lang", "_limits")
+    ).drop("_quality_sums", "_quality_lang", "_quality_limits")
 
 
 def _scores(sums: Column, model: QualityModel) -> list[Column]:
@@ -162,10 +162,10 @@ def _limits(tail: float) -> list[Column]:
 
 
 def _with_sums(df: DataFrame, text: Column, model: QualityModel) -> DataFrame:
-    """Adds ``sums``, one shard after the other; with several, rows are checkpointed in between."""
-    df = df.withColumn("sums", F.lit(None).cast(_SUMS))
+    """Adds ``_quality_sums``, one shard after the other; with several, rows are checkpointed in between."""
+    df = df.withColumn("_quality_sums", F.lit(None).cast(_SUMS))
     for k, shard in enumerate(model.shards):
-        df = df.withColumn("sums", _shard_scorer(shard)(text, F.col("sums")))
+        df = df.withColumn("_quality_sums", _shard_scorer(shard)(text, F.col("_quality_sums")))
         if k + 1 < len(model.shards):
             df = df.checkpoint()
     return df

@@ -22,14 +22,14 @@ def test_quality_tells_held_out_sentences_from_noise(spark):
     good = [" ".join(draw.choices(vocabulary, k=60)) for _ in range(400)]
     noise = ["".join(draw.choices("#%&XQZ09 ", k=300)) for _ in range(100)]
     rows = [(i, t, "en") for i, t in enumerate(good + noise)] + [(900, None, "en"), (901, "", None), (902, good[0], None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("sums", F.lit(7))
     trusted = spark.range(200).select(F.col("id").alias("doc_id"))
     one, several = (fit_quality_model(docs, trusted, shard_rows=n) for n in (1 << 20, 300))
     assert len(one.shards) == 1 < len(several.shards)
     scores = []
     for model in (one, several):
         found = {r.doc_id: r for r in with_quality(docs, model).collect()}
-        assert len(found) == len(rows)
+        assert len(found) == len(rows) and {r.sums for r in found.values()} == {7}
         assert sum(found[i].accepted for i in range(200, 400)) >= 195
         assert not any(found[i].accepted for i in range(400, 500))
         assert found[900].accepted and found[901].accepted and found[902].accepted
