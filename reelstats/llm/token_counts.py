@@ -4,15 +4,19 @@ The transducer reads a piece of text byte by byte and emits by how many tokens i
 changes. After each byte the last token of what was read is known: it is the one token
 ending there whose pair with the token before it the merge rules would leave apart. A
 state holds just what later bytes can still change, so there are finitely many; they are
-compiled when first reached. Texts are cut where the transducer is back in its start
-state. There a chunk's effect is a plain number, and chunks compose by addition.
+compiled when first reached.
+
+Long texts are read in chunks that may end at any byte. What a chunk does to the state and the
+count is worked out without knowing the text before it, and these maps are composed pairwise.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -84,6 +88,66 @@ class TokenCounter:
         return self.apart[key]
 
 
+class ChunkMap(NamedTuple):
+    """What a chunk of UTF-8 bytes does to the transducer, whatever state it finds it in.
+
+    Only what ``head`` does depends on that state. After it the transducer is in its start state,
+    ``count`` tokens follow, then it is there again and reads ``tail``, whose end is open. A chunk
+    in which the start state is nowhere certain is all head, and its count is None.
+    """
+
+    head: bytes
+    count: int | None = None
+    tail: bytes = b""
+
+
+class ChunkCounter:
+    """Counts texts through the maps of their chunks.
+
+    ``count`` gives the tokens of a text that lies between two start states. One is certain before
+    a single space between visible ASCII characters, unless ``spaced``: then special tokens with
+    spaces in them may lie across it, and texts are counted whole.
+    """
+
+    START = re.compile(rb"(?<=[!-~]) (?=[!-~])")
+
+    def __init__(self, count: Callable[[str], int], spaced: bool = False, chunk_bytes: int = 1 << 20):
+        self.count, self.spaced, self.chunk_bytes = count, spaced, chunk_bytes
+
+    def chunk_map(self, chunk: bytes) -> ChunkMap:
+        first = None if self.spaced else self.START.search(chunk)
+        if not first:
+            return ChunkMap(chunk)
+        start, last = first.start(), chunk.rfind(b" ")
+        while not self.START.match(chunk, last):
+            last = chunk.rfind(b" ", 0, last)
+        return ChunkMap(chunk[:start], self._between(chunk[start:last]), chunk[last:])
+
+    def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
+        """The map of two neighbouring chunks as one."""
+        if a.count is None:
+            return ChunkMap(a.head + b.head, b.count, b.tail)
+        if b.count is None:
+            return ChunkMap(a.head, a.count, a.tail + b.head)
+        return ChunkMap(a.head, a.count + self._between(a.tail + b.head) + b.count, b.tail)
+
+    def total(self, maps: list[ChunkMap]) -> int:
+        """The tokens of the text that the chunks make up, from maps composed in a balanced tree."""
+        while len(maps) > 1:
+            odd = maps[len(maps) & ~1 :]
+            maps = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])] + odd
+        return sum(self._between(m.head) + (m.count or 0) + self._between(m.tail) for m in maps)
+
+    def text_tokens(self, text: str) -> int:
+        if len(text) <= self.chunk_bytes:
+            return self.count(text)
+        data = text.encode()
+        return self.total([self.chunk_map(data[at : at + self.chunk_bytes]) for at in range(0, len(data), self.chunk_bytes)])
+
+    def _between(self, data: bytes) -> int:
+        return self.count(data.decode()) if data else 0
+
+
 @lru_cache(maxsize=2)
 def _counter(tokenizer_json: str):
     """A function from text to token count for a tokenizer file's content."""
@@ -109,14 +173,15 @@ def _counter(tokenizer_json: str):
     value = SegmentMemo(count, sum).value
     special = [re.escape(t["content"]) for t in settings["added_tokens"]]
     if not special:
-        return value
+        return ChunkCounter(value).text_tokens
+    spaced = any(" " in t["content"] for t in settings["added_tokens"])
     special = re.compile("|".join(sorted(special, key=len, reverse=True)))
 
     def count_text(text: str) -> int:
         parts = special.split(text)
         return len(parts) - 1 + sum(value(p) for p in parts if p)
 
-    return count_text
+    return ChunkCounter(count_text, spaced).text_tokens
 
 
 def count_tokens(text: Column, tokenizer_path: str) -> Column:

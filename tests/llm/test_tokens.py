@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelstats.llm import bpe, queries, word_bpe
-from reelstats.llm.token_counts import count_tokens
+from reelstats.llm.token_counts import ChunkCounter, count_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["a", "the", "ing", "É", "中", "😀", " ", "  ", "\n", "\t", "\r\n", "'s", "'ll", "12", ".", ",", "!!", "--",
@@ -29,7 +29,7 @@ def texts(spark):
     """Made-up strings of odd parts, with null, empty, repeated and very long ones."""
     draw = random.Random(7)
     rows = ["".join(draw.choices(PARTS, k=draw.randint(1, 25))) for _ in range(1500)]
-    rows += [None, "", " ", "same text", "same text", "word " * 40_000, "x" * 20_000]
+    rows += [None, "", " ", "same text", "same text", "word " * 40_000, "x" * 20_000, "long É text, " * 200_000]
     return spark.createDataFrame(list(enumerate(rows)), "id int, text string").repartition(3).cache()
 
 
@@ -59,6 +59,25 @@ def test_token_counts_equal_the_library(texts):
         assert row.n == len(library.encode(row.text or "", add_special_tokens=False).ids)
 
 
+def test_chunks_may_end_at_any_byte():
+    """Made-up texts cut in two at every byte, and into pieces of a few bytes."""
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+
+    def tokens(text: str) -> int:
+        return len(library.encode(text, add_special_tokens=False).ids)
+
+    draw = random.Random(11)
+    texts = ["", " ", "one two  three 中文 É😀 it's<|endoftext|> x", "nospaceatall" * 5, "中文字" * 9]
+    texts += [" ".join(draw.choices(PARTS + ["word", "it's", "x9"], k=12)) for _ in range(40)]
+    chunks = ChunkCounter(tokens)
+    for text in texts:
+        data, n = text.encode(), tokens(text)
+        for cut in range(len(data) + 1):
+            assert chunks.total([chunks.chunk_map(data[:cut]), chunks.chunk_map(data[cut:])]) == n
+        for size in (1, 3, 7, 20):
+            assert ChunkCounter(tokens, chunk_bytes=size).text_tokens(text) == n
+
+
 def test_word_ids_equal_the_library(texts):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
