@@ -12,8 +12,8 @@ rated). This module adds what the recommender jobs need around it:
 * ``recommend`` ranks the k best movies per user exactly: highest score first,
   ties by ``movie_id``, NaN never ranked. Users and movies are hashed into
   blocks of bounded size; each (user block, movie block) pair is one cogroup
-  task that scores its block with one matrix product and keeps the k best per
-  user, a chunk of users at a time; a window then keeps the k best per user
+  task that scores a chunk of users against a slice of movies at a time and
+  keeps each user's k best so far; a window then keeps the k best per user
   over that user's blocks. No row per (user, movie) pair is ever
   materialised, and no task holds more than one block pair.
 * ``top_k_for_users`` is MLlib's own blocked ``recommendForUserSubset``,
@@ -35,9 +35,10 @@ from reelstats.functions.numbers import INT32_MAX, INT32_MIN
 from reelstats.schema import MOVIE, RATING, USER
 from reelstats.session import ensure_checkpoint_dir, ship_library
 
-USERS_PER_BLOCK = 4096
-MOVIES_PER_BLOCK = 4096
+USERS_PER_BLOCK = 32_768
+MOVIES_PER_BLOCK = 262_144
 SCORE_CHUNK_USERS = 512
+SCORE_CHUNK_MOVIES = 4096
 SCORED_SCHEMA = f"{USER} long, {MOVIE} long, score float"
 
 
@@ -220,7 +221,13 @@ def _best_in_chunk(u: np.ndarray, m: np.ndarray, movie_ids: np.ndarray, k: int):
     return picked, np.take_along_axis(scores, picked, axis=1)
 
 
-def _block_top_k(k: int, chunk_users: int):
+def _best_so_far(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's k best of its candidates, best first, ties by lower id."""
+    order = np.lexsort((ids, -scores), axis=-1)[:, :k]
+    return np.take_along_axis(ids, order, axis=1), np.take_along_axis(scores, order, axis=1)
+
+
+def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
     empty = pd.DataFrame(
         {USER: pd.Series(dtype="int64"), MOVIE: pd.Series(dtype="int64"), "score": pd.Series(dtype="float32")}
     )
@@ -233,19 +240,22 @@ def _block_top_k(k: int, chunk_users: int):
         movie_ids = movies[MOVIE].to_numpy(dtype=np.int64)[order]
         u_all = np.vstack(users["features"].to_numpy()).astype(np.float32)
         m = np.vstack(movies["features"].to_numpy()).astype(np.float32)[order]
-        kk = min(k, len(movie_ids))
         parts = []
-        # Users are scored a chunk at a time, so memory stays at a chunk of scores.
+        # A chunk of users meets a slice of movies at a time, so memory stays at one such block of scores.
         for start in range(0, len(user_ids), chunk_users):
-            stop = start + chunk_users
-            picked, top = _best_in_chunk(u_all[start:stop], m, movie_ids, kk)
+            u = u_all[start : start + chunk_users]
+            best, top = np.empty((len(u), 0), np.int64), np.empty((len(u), 0), np.float32)
+            for at in range(0, len(movie_ids), chunk_movies):
+                ids = movie_ids[at : at + chunk_movies]
+                picked, scores = _best_in_chunk(u, m[at : at + chunk_movies], ids, k)
+                best, top = _best_so_far(np.hstack([best, ids[picked]]), np.hstack([top, scores]), k)
             keep = np.isfinite(top)
             parts.append(
                 pd.DataFrame(
                     {
-                        USER: np.repeat(user_ids[start:stop], kk)[keep.ravel()],
-                        MOVIE: movie_ids[picked][keep],
-                        "score": top[keep].astype(np.float32),
+                        USER: np.repeat(user_ids[start : start + chunk_users], best.shape[1])[keep.ravel()],
+                        MOVIE: best[keep],
+                        "score": top[keep],
                     }
                 )
             )
@@ -258,14 +268,18 @@ def recommend(
     user_vecs: DataFrame,
     movie_vecs: DataFrame,
     k: int = 20,
-    users_per_block: int = USERS_PER_BLOCK,
+    users_per_block: int | None = None,
     movies_per_block: int = MOVIES_PER_BLOCK,
     chunk_users: int = SCORE_CHUNK_USERS,
+    chunk_movies: int = SCORE_CHUNK_MOVIES,
 ) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: each user's k best movies, ties by movie id.
 
     ``user_vecs`` and ``movie_vecs`` are ``(user_id | movie_id, features)``
     tables, already restricted to the users to serve and the eligible movies.
+
+    Users are copied once per block of movies and movies once per block of users, so blocks are
+    large: by default ``USERS_PER_BLOCK`` users, or fewer where that would leave cores idle.
     """
     if k <= 0:
         raise ValueError("k must be positive")
@@ -275,6 +289,8 @@ def recommend(
     if n_users == 0 or n_movies == 0:
         return spark.createDataFrame([], f"{USER} long, rank int, {MOVIE} long, score float")
     ship_library(spark)
+    if users_per_block is None:
+        users_per_block = min(USERS_PER_BLOCK, _block_count(n_users, spark.sparkContext.defaultParallelism))
     ub = _block_count(n_users, users_per_block)
     mb = _block_count(n_movies, movies_per_block)
     # Both sides must carry the block keys with the same type (int), or the
@@ -294,7 +310,7 @@ def recommend(
     partial = (
         users.groupBy("ub", "mb")
         .cogroup(movies.groupBy("ub", "mb"))
-        .applyInPandas(_block_top_k(k, chunk_users), schema=SCORED_SCHEMA)
+        .applyInPandas(_block_top_k(k, chunk_users, chunk_movies), schema=SCORED_SCHEMA)
     )
     best = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(MOVIE))
     return (
@@ -315,7 +331,9 @@ def recommend_for(
     user_vecs = user_vectors(model).join(wanted, USER, "left_semi")
     movie_vecs = movie_vectors(model)
     if candidates is not None:
-        movie_vecs = movie_vecs.join(candidates.select(MOVIE).distinct(), MOVIE, "left_semi")
+        ensure_checkpoint_dir(users.sparkSession)
+        candidates = candidates.select(MOVIE).distinct().checkpoint()  # else counted again for every use below
+        movie_vecs = movie_vecs.join(candidates, MOVIE, "left_semi")
     return recommend(user_vecs, movie_vecs, k)
 
 

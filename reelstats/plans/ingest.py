@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import operators as ops
+from reelstats.schema import MOVIE, RATING, TS, USER
 from reelstats.session import new_output_dir
 from reelstats.sources.movie_lines import read_titles
-from reelstats.sources.rating_lines import ParsedLines, classify_rating_lines, parse_rating_lines
+from reelstats.sources.rating_lines import ParsedLines, accepted_rows, classify_rating_lines, parse_rating_lines
 from reelstats.sources.tables import read_lines_table, read_table
 
 log = logging.getLogger(__name__)
@@ -115,14 +116,14 @@ def parsed_rating_lines(
 def read_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings from lines of exactly four tab-separated whole numbers.
 
-    Rejected lines are written to a quarantine folder and their number logged.
+    Lines are parsed once; the rejected ones go to a quarantine folder and their number is logged.
     """
-    parsed = parsed_rating_lines(spark, data_dir, "strict")
-    out = new_output_dir(spark, "rating_line_quarantine")
-    parsed.rejected.write.mode("errorifexists").parquet(out)
-    rejected = spark.read.parquet(out).count()
-    log.info("strict rating lines: %d rejected, quarantined in %s", rejected, out)
-    return parsed.rows
+    out = new_output_dir(spark, "strict_ratings")
+    classified = classify_rating_lines(read_lines_table(spark, data_dir, "rating_lines"), "strict")
+    rows = accepted_rows(classified, out, USER, MOVIE, RATING, TS)
+    rejected = spark.read.parquet(f"{out}/rejected").count()
+    log.info("strict rating lines: %d rejected, quarantined in %s/rejected", rejected, out)
+    return rows
 
 
 def read_ratings_tab(spark: SparkSession, data_dir: str) -> DataFrame:

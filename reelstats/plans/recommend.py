@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
@@ -25,7 +26,7 @@ from reelstats.session import ensure_checkpoint_dir, new_output_dir, shared_dir
 from reelstats.sources.movie_lines import read_titles
 from reelstats.sources.rating_lines import accepted_rows, classify_rating_lines
 from reelstats.sources.sinks import save_table, write_lines
-from reelstats.sources.tables import read_lines_table, read_table
+from reelstats.sources.tables import file_listing, read_lines_table, read_table, table_path
 from reelstats.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -34,29 +35,43 @@ LARGEST_STARS = 5
 ALS_SETTINGS = {"rank": 10, "max_iter": 5, "reg_param": 0.01, "seed": 42}
 
 
-def saved_model(spark: SparkSession, training: DataFrame, **settings) -> ALSModel:
+def saved_model(spark: SparkSession, training: DataFrame, tables: Sequence[str] = (), **settings) -> ALSModel:
     """The model of these training rows and settings: loaded if one was saved, else trained and saved.
 
     Models lie in the shared folder under a digest of the rows (their number and two sums of
     row hashes, whatever their order) and of the settings. So a changed table gets a new
     model, and a scoring job of another application loads the one it needs.
+
+    ``tables`` are the paths of Parquet tables of which ``training`` is all valid rows. While
+    their files keep their names, sizes and times, the model is found without reading a row.
     """
     settings = ALS_SETTINGS | settings
-    row = [F.xxhash64(F.lit(seed), USER, MOVIE, F.col(RATING).cast("double")).cast("decimal(38,0)") for seed in (1, 2)]
-    found = training.agg(F.count(F.lit(1)), *map(F.sum, row)).first()
-    identity = hashlib.sha256(repr((*map(str, found), sorted(settings.items()))).encode()).hexdigest()
-    saved = VersionedTable(spark, f"{shared_dir(spark)}/reelstats/models/{identity}")
-    place = saved.read()
+    if tables:
+        by_files = _model_place(spark, file_listing(spark, tables), ["path", "length", "modificationTime"], settings)
+        if (place := by_files.read()) is not None:
+            return ALSModel.load(place.first()["path"])
+    by_rows = _model_place(spark, training, [USER, MOVIE, F.col(RATING).cast("double")], settings)
+    place = by_rows.read()
     if place is None:
         path = new_output_dir(spark, "als_model")
         rec.train_als(training, **settings).write().save(path)
-        place = saved.write(spark.createDataFrame([(path,)], "path string"), 0)
+        place = by_rows.write(spark.createDataFrame([(path,)], "path string"), 0)
+    if tables:
+        by_files.write(place, 0)
     return ALSModel.load(place.first()["path"])
 
 
+def _model_place(spark: SparkSession, rows: DataFrame, columns: list, settings: dict) -> VersionedTable:
+    """Where the path of the model is kept that belongs to these rows, in any order, and settings."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    found = rows.agg(F.count(F.lit(1)), *sums).first()
+    identity = hashlib.sha256(repr((*map(str, found), sorted(settings.items()))).encode()).hexdigest()
+    return VersionedTable(spark, f"{shared_dir(spark)}/reelstats/models/{identity}")
+
+
 def ratings_model(spark: SparkSession, data_dir: str) -> ALSModel:
     """The model trained on the valid rows of ``ratings``."""
-    return saved_model(spark, valid_ratings(spark, data_dir))
+    return saved_model(spark, valid_ratings(spark, data_dir), [table_path(data_dir, "ratings")])
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +205,7 @@ def new_user_recommend_job(spark: SparkSession, data_dir: str, k: int = 20) -> D
     ratings = read_table(spark, data_dir, "ratings")
     extra = read_table(spark, data_dir, "extra_ratings")
     combined = ops.valid_ratings(append_ratings_of(ratings, extra))
-    model = saved_model(spark, combined)
+    model = saved_model(spark, combined, [table_path(data_dir, name) for name in ("ratings", "extra_ratings")])
     return new_user_recommendations(ratings, extra, _movies(spark, data_dir), model, k)
 
 

@@ -7,13 +7,27 @@ text files; ``read_text_lines`` turns a folder of them into the same
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the Parquet table ``name`` of a data folder lies."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def file_listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(path, length, modificationTime)`` of every data file below ``paths``; no file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listed.select("path", "length", "modificationTime")
 
 
 def as_ratings(
@@ -34,8 +48,18 @@ def as_ratings(
 
 
 def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivered-lines table: ``source_file``, ``line_no`` (1-based) and ``line``."""
-    return read_table(spark, data_dir, name).select("source_file", "line_no", "line")
+    """Delivered lines: ``source_file``, ``line_no`` (1-based) and ``line``.
+
+    They come from the table ``name`` or, where the data folder has none, from the text files in
+    its subfolder ``name``.
+    """
+    try:
+        table = read_table(spark, data_dir, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_text_lines(spark, f"{data_dir.rstrip('/')}/{name}")
+    return table.select("source_file", "line_no", "line")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

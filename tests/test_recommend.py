@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.operators import recommend as rec
 from reelstats.plans import recommend as R
@@ -236,7 +237,7 @@ def test_top_k_chunks_give_the_same_ranking(spark):
     uv, mv = _vectors(spark, "user_id", users), _vectors(spark, "movie_id", movies)
     whole = sorted(tuple(r) for r in rec.recommend(uv, mv, k=5).collect())
     chunked = sorted(
-        tuple(r) for r in rec.recommend(uv, mv, k=5, users_per_block=1000, chunk_users=7).collect()
+        tuple(r) for r in rec.recommend(uv, mv, k=5, users_per_block=1000, chunk_users=7, chunk_movies=11).collect()
     )
     assert whole == chunked and len(whole) == 300 * 5
 
@@ -280,6 +281,17 @@ def test_a_changed_table_gets_a_new_model_and_an_unchanged_one_is_loaded(spark,
     assert R.train_als(spark, str(tmp_path)).where("side = 'user'").count() == 9
 
 
+def test_scoring_over_unchanged_files_reads_no_ratings(spark, tmp_path):
+    path = str(tmp_path / "ratings.parquet")
+    rows = [(u, m, float(1 + (u + m) % 5), 1) for u in range(6) for m in range(5)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long").write.parquet(path)
+    R.ratings_model(spark, str(tmp_path))
+    unreadable = spark.read.parquet(path).where(F.raise_error(F.lit("the ratings were read")).isNull())
+    assert R.saved_model(spark, unreadable, [path]).userFactors.count() == 6
+    with pytest.raises(Exception, match="the ratings were read"):
+        R.saved_model(spark, unreadable)
+
+
 def test_recommend_job_trains_on_every_accepted_line(spark, sf001, monkeypatch):
     trained = {}
     real = R.rec.train_als
