@@ -20,10 +20,10 @@ import sys
 
 def available_queries() -> dict:
     """Query name to function, for every query function in ``reelstats.plans``."""
-    from reelstats.plans import analytics, export, ingest, jobs, model_jobs, recommend, reports, streams, upserts
+    from reelstats.plans import analytics, export, ingest, jobs, model_jobs, recommend, reports, streams, upkeep, upserts
 
     found = {}
-    for module in (analytics, ingest, export, jobs, upserts, streams, recommend, reports, model_jobs):
+    for module in (analytics, ingest, export, jobs, upserts, streams, recommend, reports, model_jobs, upkeep):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
@@ -41,7 +41,7 @@ def available_queries() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a ratings query and write its result.")
     parser.add_argument("query", nargs="?", help="query name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder with one <table>.parquet per table")
+    parser.add_argument("data_dir", nargs="?", help="folder with one <table>.parquet per table; delivered lines may be text files in a subfolder")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows instead")
     parser.add_argument("--list", action="store_true", help="list the query names and exit")
