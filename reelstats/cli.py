@@ -20,10 +20,10 @@ import sys
 
 def available_queries() -> dict:
     """Query name to function, for every query function in ``reelstats.plans``."""
-    from reelstats.plans import analytics, export, ingest, jobs, model_jobs, recommend, reports, streams, upkeep, upserts
+    from reelstats.plans import analytics, export, ingest, jobs, model_jobs, recommend, release, reports, streams, upkeep, upserts
 
     found = {}
-    for module in (analytics, ingest, export, jobs, upserts, streams, recommend, reports, model_jobs, upkeep):
+    for module in (analytics, ingest, export, jobs, upserts, streams, recommend, reports, model_jobs, upkeep, release):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -6,6 +6,7 @@ from reelstats.streaming.ratings_stream import (
     keep_daily_movie_totals,
     keep_movie_totals,
     keep_rating_histogram,
+    keep_user_activity,
     keep_worst_movies,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "keep_daily_movie_totals",
     "keep_movie_totals",
     "keep_rating_histogram",
+    "keep_user_activity",
     "keep_worst_movies",
 ]
