@@ -1,10 +1,11 @@
 """Near-duplicate groups by SimHash: fingerprints compared exactly, tile against tile.
 
-Distinct fingerprints are sorted by their number of set bits and cut into tiles of
-equal size, so no group of copies makes a tile larger than another. Two fingerprints
-within a radius differ by at most that much in set bits; tile pairs further apart are
-skipped. The rest are compared in full with exclusive-or and bit counts. The number
-of comparisons grows with the square of the distinct fingerprints.
+Two fingerprints differ in at least as many bits as the set bits of their parts do, summed
+over the parts. Distinct fingerprints are sorted by the counts of their four parts and cut into
+tiles of equal size, so no group of copies makes a tile larger than another. Tile pairs, and
+within them groups of equal counts, that lie further apart than the radius are skipped. The
+rest are compared in full with exclusive-or and bit counts. The number of comparisons still
+grows with the square of the distinct fingerprints.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from reelstats.llm.components import connected_components
 from reelstats.llm.ranking import with_positions
 from reelstats.session import ensure_checkpoint_dir
 
-TILE_ROWS = 32_768
+TILE_ROWS = 131_072  # larger tiles are sent to fewer others; this is 1 MB
+PARTS = 4
 SEED = 42
 
 
@@ -78,18 +80,26 @@ def near_duplicate_groups(
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Edges ``(u, v)`` that connect all distinct fingerprints within ``max_bits`` of each other."""
-    placed = with_positions(prints.withColumn("bits", F.bit_count("fingerprint")), F.col("bits"), F.col("fingerprint"))
+    width = 64 // PARTS
+    parts = [f"bits{i}" for i in range(PARTS)]
+    bits = [F.bit_count(F.shiftright("fingerprint", width * i).bitwiseAND(F.lit((1 << width) - 1))) for i in range(PARTS)]
+    placed = with_positions(prints.withColumns(dict(zip(parts, bits))), *map(F.col, parts), F.col("fingerprint"))
+    spans = [end(part).alias(f"{name}_{part}") for part in parts for name, end in (("low", F.min), ("high", F.max))]
     tiles = (
         placed.groupBy(F.expr(f"position div {TILE_ROWS}").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("prints"), F.min("bits").alias("low"), F.max("bits").alias("high"))
+        .agg(F.collect_list("fingerprint").alias("prints"), F.struct(*spans).alias("span"))
         .checkpoint()
     )
-    spans = tiles.select("tile", "low", "high")
+    spans = tiles.select("tile", "span")
     last = spans.agg(F.max("tile")).first()[0] or 0
+    apart = F.lit(0)
+    for part in parts:
+        a, b = ([F.col(f"{side}.{end}_{part}") for end in ("low", "high")] for side in ("span", "other"))
+        apart += F.greatest(a[0] - b[1], b[0] - a[1], F.lit(0))
     pairs = (
-        spans.select(F.col("tile").alias("a"), "high", F.explode(F.sequence("tile", F.lit(last))).alias("b"))
-        .join(spans.select(F.col("tile").alias("b"), F.col("low").alias("next")), "b")
-        .where(F.col("next") - F.col("high") <= max_bits)
+        spans.select(F.col("tile").alias("a"), "span", F.explode(F.sequence("tile", F.lit(last))).alias("b"))
+        .join(spans.select(F.col("tile").alias("b"), F.col("span").alias("other")), "b")
+        .where(apart <= max_bits)
         .select("a", "b")
     )
     left, right = (
@@ -113,42 +123,58 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray
     At most one pair is kept for each join of two groups, so a dense group of n values
     gives n - 1 pairs, not n squared.
     """
-    a, b = (x[np.argsort(np.bitwise_count(x), kind="stable")] for x in (a, b))
-    bits_a, bits_b = np.bitwise_count(a).astype(np.int64), np.bitwise_count(b).astype(np.int64)
+    (a, counts_a, starts_a), (b, counts_b, starts_b) = _by_counts(a), _by_counts(b)
+    sizes_b = np.diff(starts_b)
     values, group = np.unique(np.concatenate([a, b]), return_inverse=True)
     out: list[tuple[int, int]] = []
-    for at in range(0, len(a), 32):
-        rows = a[at : at + 32]
-        low = np.searchsorted(bits_b, bits_a[at] - max_bits)
-        high = np.searchsorted(bits_b, bits_a[at + len(rows) - 1] + max_bits, side="right")
-        for start in range(low, high, 8192):
-            near = np.bitwise_count(rows[:, None] ^ b[None, start : min(high, start + 8192)]) <= max_bits
-            i, j = np.nonzero(near)
-            i, j = group[i + at], group[j + start + len(a)]
-            apart = i != j
-            if apart.any():
-                out += _join(group, np.unique(np.stack([i[apart], j[apart]]), axis=1))
+    parent: dict[int, int] = {}  # of groups joined since ``group`` was last brought up to date
+    checked = 0
+    for counts, first, stop in zip(counts_a, starts_a, starts_a[1:]):
+        cells = np.flatnonzero(sum(np.abs(there - here) for there, here in zip(counts_b.T, counts)) <= max_bits)
+        sizes = sizes_b[cells]
+        others = np.arange(sizes.sum()) + np.repeat(starts_b[cells] - np.cumsum(sizes) + sizes, sizes)
+        for at in range(first, stop, 64):
+            rows = a[at : min(stop, at + 64)]
+            for start in range(0, len(others), 8192):
+                beside = others[start : start + 8192]
+                near = np.flatnonzero(np.bitwise_count(rows[:, None] ^ b[beside]) <= max_bits)
+                i, j = group[near // len(beside) + at], group[beside[near % len(beside)] + len(a)]
+                apart = i != j
+                if apart.any():
+                    linked = np.unique(np.stack([i[apart], j[apart]]), axis=1)
+                    out += _join(parent, linked)
+                    checked += linked.shape[1]
+                if checked > 4096:
+                    moved = np.arange(len(values))
+                    for x in parent:
+                        moved[x] = _root(parent, x)
+                    group, checked = moved[group], 0
+                    parent.clear()
     u, v = np.array(out, dtype=np.int64).reshape(-1, 2).T
     return values[u], values[v]
 
 
-def _join(group: np.ndarray, pairs: np.ndarray) -> list[tuple[int, int]]:
-    """Joins the groups that ``pairs`` links, in place; the pairs that were needed for it."""
-    parent: dict[int, int] = {}
+def _by_counts(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints sorted by the set bits of their parts, the different counts, and where each starts and the last ends."""
+    counts = np.bitwise_count(prints.view(f"u{8 // PARTS}").reshape(-1, PARTS)).astype(np.int16)
+    order = np.lexsort(counts.T)
+    counts = counts[order]
+    starts = np.flatnonzero(np.append(True, (counts[1:] != counts[:-1]).any(axis=1)))[: len(prints)]
+    return prints[order], np.asfortranarray(counts[starts]), np.append(starts, len(prints))
 
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
 
+def _root(parent: dict[int, int], x: int) -> int:
+    while (up := parent.get(x, x)) != x:
+        parent[x] = x = parent.get(up, up)
+    return x
+
+
+def _join(parent: dict[int, int], pairs: np.ndarray) -> list[tuple[int, int]]:
+    """Joins the groups that ``pairs`` links, in ``parent``; the pairs that were needed for it."""
     needed = []
     for x, y in pairs.T.tolist():
-        p, q = root(x), root(y)
+        p, q = _root(parent, x), _root(parent, y)
         if p != q:
             parent[max(p, q)] = min(p, q)
             needed.append((x, y))
-    moved = np.arange(len(group))
-    for x in parent:
-        moved[x] = root(x)
-    group[:] = moved[group]
     return needed
