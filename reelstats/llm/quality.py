@@ -1,10 +1,11 @@
 """Text quality by the perplexity of an n-gram model trained on trusted texts.
 
 The model predicts each byte from the four before it, with interpolated modified
-Kneser-Ney smoothing. Everything that one prediction needs (the n-gram, its shorter
-forms and their contexts) holds the byte before the predicted one, so the counts are cut
-into shards by that byte. A shard is joined to all texts where they lie and adds the
-log-probabilities of its own positions; a text's perplexity is the sum over the shards.
+Kneser-Ney smoothing. Everything that one prediction needs (the n-gram, its shorter forms
+of three bytes or more and their contexts) holds the two bytes before the predicted one, so
+the counts are cut into shards by those two. The pairs and single bytes, 65,792 at most, go to
+every shard. A shard is joined to all texts where they lie and adds the log-probabilities of
+its own positions; a text's perplexity is the sum over the shards.
 
 A mean over a whole text hides a few bad words in it, so the least likely short run of bytes
 is limited as well, and the likeliest long run, which shows text that repeats itself.
@@ -30,6 +31,7 @@ PAD = b"\n" * (ORDER - 1)
 SHORT_RUN = 8  # bytes; a word or two
 LONG_RUN = 128
 COST_STEP = 0.125  # -log p of single bytes is kept in such steps, one byte each
+SPREAD = 40_503  # an odd factor, so that pairs with a common byte fall into different shards
 _SUMS = "struct<log_p:double,n_bytes:bigint,short_run:double,long_run:double,costs:binary>"
 _LIMITS = ("max_mean", "max_short_run", "min_long_run")
 
@@ -65,6 +67,8 @@ def fit_quality_model(
     lowest long run. The limits together accept a share ``quantile`` of trusted texts or more.
     Languages with under ``min_texts`` texts for the upper limits share those over all texts.
     Short texts tell little, so each is scored as if ``prior_bytes`` typical bytes preceded it.
+    A shard of the model has about ``shard_rows`` n-grams; those with the same two bytes before the
+    last stay together, 256 cubed at most. One shard is built at a time.
     Up to ``broadcast_ids`` trusted ids go to all executors; more are joined by a shuffle.
     """
     spark = docs.sparkSession
@@ -83,18 +87,20 @@ def fit_quality_model(
     discounts, level = [], counts
     for size in range(ORDER, 0, -1):  # shorter n-grams count the different bytes seen before them
         discounts.insert(0, _discounts(*level.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()))
+        if size == 2:
+            pairs = level.toArrow()  # 65,536 rows at most
         if size > 1:
             shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))
             level = level.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))
     single = np.zeros(256)
     for gram, n in level.collect():  # one row for each byte value
         single[gram] = n
-    n_shards = min(256, counts.count() // shard_rows + 1)
+    n_shards = min(1 << 16, counts.count() // shard_rows + 1)
     shards = []
     for k in range(n_shards):
-        before = F.shiftright("gram", 8).bitwiseAND(F.lit(255))
-        rows = counts.where(before % n_shards == k).toArrow()
-        tables = kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy(), discounts, single)
+        before = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+        rows = counts.where(F.shiftright(before * SPREAD, 8) % n_shards == k).toArrow()
+        tables = kneser_ney(*([c.to_numpy() for c in t.select(["gram", "n"])] for t in (rows, pairs)), discounts, single)
         shards.append(spark.sparkContext.broadcast((k, n_shards, tables)))
 
     model = QualityModel(shards, 0.0, None, (None,) * len(_LIMITS), 0)
@@ -156,6 +162,7 @@ def _limits(tail: float) -> list[Column]:
     new = F.col("fold") == 0
     limits = []
     for score, share in ((F.when(new, F.col("mean")), 1 - tail), (F.when(new, F.col("short_run")), 1 - tail), (F.col("long_run"), tail)):
+        score = F.round(score, 4)  # so few different values that a task can count them all, however many texts there are
         middle, end = F.percentile(score, F.lit(0.5)), F.percentile(score, F.lit(share))
         limits.append(end + (end - middle) * error / F.sqrt(F.count(score)))
     return [limit.alias(name) for limit, name in zip(limits, _LIMITS)]
@@ -261,11 +268,17 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.1 * (k > 0)), max(k - 0.1, 0)) for k, d in enumerate(found)]
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray, discounts: list[list[float]], single: np.ndarray) -> list[tuple]:
-    """For n = 1 to ``ORDER``: a table of log p of the n-grams seen, and one of log back-off of their contexts."""
-    levels = [(grams, counts)]
-    for size in range(ORDER - 1, 1, -1):
+def kneser_ney(
+    longest: list[np.ndarray], pairs: list[np.ndarray], discounts: list[list[float]], single: np.ndarray
+) -> list[tuple]:
+    """For n = 1 to ``ORDER``: a table of log p of the n-grams seen, and one of log back-off of their contexts.
+
+    ``longest`` has a shard's n-grams and their counts, ``pairs`` those of all pairs of bytes.
+    """
+    levels = [longest]
+    for size in range(ORDER - 1, 2, -1):
         levels.insert(0, np.unique(levels[0][0] & ((1 << 8 * size) - 1), return_counts=True))
+    levels.insert(0, pairs)
     taken = np.take(discounts[0], np.minimum(single, 3).astype(int))
     total = max(single.sum(), 1)
     p = (single - taken) / total + (taken.sum() / total if single.any() else 1) / 256
@@ -330,7 +343,7 @@ def _score_batches(
     """The place of each piece's text, the pieces' lengths, and log p of their positions: 0 where another shard has it."""
     for owners, pieces in _batches(texts):
         grams, lengths = _grams(pieces)
-        mine = np.arange(len(grams)) if n_parts == 1 else np.flatnonzero(((grams >> 8) & 255) % n_parts == part)
+        mine = np.arange(len(grams)) if n_parts == 1 else np.flatnonzero((((grams >> 8) & 0xFFFF) * SPREAD >> 8) % n_parts == part)
         log_p, left = np.zeros(len(grams)), mine
         for size in range(ORDER, 1, -1):
             known, contexts = tables[size - 1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import corpus_pipeline
 from pyspark.sql import functions as F
 
 from reelstats.llm.html_text import extract_main_text
-from reelstats.llm.quality import fit_quality_model, with_quality
+from reelstats.llm.quality import _discounts, fit_quality_model, with_quality
 from reelstats.llm.sharding import interleaved_shards
 from reelstats.llm.url_reputation import UrlRule, judge_urls
 
@@ -37,6 +38,40 @@ def test_quality_tells_held_out_sentences_from_noise(spark):
     assert max(abs(a - b) / a for a, b in zip(*scores)) < 1e-5
 
 
+def test_perplexity_equals_a_plain_kneser_ney_model(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("aab cé", k=draw.randrange(1, 60))) for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    learnt = {r[0] for r in docs.where("pmod(xxhash64(doc_id), 4) > 0").select("doc_id").collect()}
+
+    padded = [b"\n" * 4 + t.encode() for t in texts]
+    counts = {5: Counter(t[k : k + 5] for i, t in enumerate(padded) if i in learnt for k in range(len(t) - 4))}
+    for n in (4, 3, 2, 1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    taken, total, free = {}, Counter(), Counter()
+    for n, seen in counts.items():
+        sizes = Counter(seen.values())
+        taken[n] = _discounts(*(sizes[k] for k in (1, 2, 3, 4)))
+        for gram, count in seen.items():
+            total[n, gram[:-1]] += count
+            free[n, gram[:-1]] += taken[n][min(count, 3)]
+
+    def p(gram: bytes) -> float:
+        if not gram:
+            return 1 / 256
+        n, context = len(gram), gram[:-1]
+        if not total[n, context]:
+            return p(gram[1:])
+        count = counts[n][gram]
+        return (count - taken[n][min(count, 3)] + free[n, context] * p(gram[1:])) / total[n, context]
+
+    want = [math.exp(-sum(math.log(p(t[k : k + 5])) for k in range(len(t) - 4)) / (len(t) - 4)) for t in padded]
+    for shard_rows in (1 << 20, 50):
+        model = fit_quality_model(docs, docs.select("doc_id"), shard_rows=shard_rows, prior_bytes=0)
+        found = dict(with_quality(docs, model).select("doc_id", "perplexity").collect())
+        assert max(abs(found[i] / w - 1) for i, w in enumerate(want)) < 1e-5
+
+
 def test_quality_finds_a_few_bad_words_and_repetition_in_long_texts(spark):
     draw = random.Random(2)
     vocabulary = "the river runs past old stone houses and quiet gardens where people meet to talk about rain".split()
