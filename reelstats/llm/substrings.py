@@ -62,7 +62,7 @@ def remove_repeated_passages(
         found = read(t)
         hashes, valid = found.windows(window - PERIOD + 1)
         anchored = valid & np.isin(found.position[: len(valid)] % PERIOD, COVER)
-        anchored[anchored] = _lookup(hashes[anchored], _column(shared, "hashes", np.uint64))[1]
+        anchored[anchored] = _lookup(hashes[anchored], np.sort(_column(shared, "hashes", np.uint64)))[1]
         hashes, valid = found.windows(window)
         seen = np.concatenate([[0], np.cumsum(anchored)])
         at = np.flatnonzero(valid & (seen[PERIOD : PERIOD + len(valid)] > seen[: len(valid)]))
@@ -72,6 +72,8 @@ def remove_repeated_passages(
         found = read(t)
         hashes, valid = found.windows(window)
         known, first = _column(firsts, "hashes", np.uint64), _column(firsts, "firsts", np.int64)
+        order = np.argsort(known)  # a block's hash ranges arrive in any order
+        known, first = known[order], first[order]
         at, hit = _lookup(hashes, known)
         at = np.flatnonzero(valid & hit & (np.append(first, 0)[at] < found.owner[: len(valid)]))
         edges = np.zeros(len(found.owner) + 1, dtype=np.int64)

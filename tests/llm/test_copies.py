@@ -68,7 +68,8 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
-def test_repeated_passages(spark, rows):
+@pytest.mark.parametrize("joined_partitions", ["true", "false"])
+def test_repeated_passages(spark, rows, joined_partitions):
     last = 1 << 60
     first = {}
     for d, t, _ in rows:
@@ -83,8 +84,13 @@ def test_repeated_passages(spark, rows):
             if first[tuple(w[i : i + 13])] < (last if d is None else d):
                 gone |= set(range(i, i + 13))
         want.append((d, len(w), len(gone), [x for i, x in enumerate(w) if i not in gone]))
-    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), block_bytes=2000)
-    got = [(r.doc_id, r.n_words, r.n_removed, words(r.kept_text)) for r in found.collect()]
+    # with partitions left apart, hash ranges reach a block out of order, as they do in large tables
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", joined_partitions)
+    try:
+        found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), block_bytes=2000).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = [(r.doc_id, r.n_words, r.n_removed, words(r.kept_text)) for r in found]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert any(r[2] for r in want)
 
