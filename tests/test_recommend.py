@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from reelstats.operators import recommend as rec
@@ -311,3 +312,27 @@ def test_recommend_job_trains_on_every_accepted_line(spark, sf001, monkeypatch):
     assert {r.movie_id for r in result} <= popular
     scores = [r.score for r in result]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_ratings_are_divided_by_their_usual_size_if_the_solver_fails_on_the_largest(spark, monkeypatch):
+    class Singular(Py4JJavaError):
+        def __init__(self):
+            pass
+
+        def __str__(self):
+            return "SingularMatrixException"
+
+    tried, train = [], rec.train_als
+
+    def fail_first(rows, **settings):
+        tried.append(settings["reg_param"])
+        if len(tried) == 1:
+            raise Singular
+        return train(rows, **settings)
+
+    monkeypatch.setattr(rec, "train_als", fail_first)
+    rows = [(u, m, 1e6 if u == m == 0 else float(1 + (u + m) % 5)) for u in range(20) for m in range(20)]
+    model, unit = R.model_in_units(spark, spark.createDataFrame(rows, "user_id long, movie_id long, rating double"))
+    assert unit == pytest.approx(1e4, rel=1e-3)  # 1e6 over the root of 400 ratings, over 5
+    assert tried == pytest.approx([0.01 / 2e5, 0.01 / unit])
+    assert model.userFactors.count() == 20
