@@ -16,8 +16,7 @@ rated). This module adds what the recommender jobs need around it:
   keeps each user's k best so far; a window then keeps the k best per user
   over that user's blocks. No row per (user, movie) pair is ever
   materialised, and no task holds more than one block pair.
-* ``top_k_for_users`` is MLlib's own blocked ``recommendForUserSubset``,
-  returning one nested row per user (ties in any order).
+* ``top_k_for_users`` returns the same lists as one nested row per user.
 """
 
 from __future__ import annotations
@@ -169,18 +168,10 @@ def candidate_pairs(users: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def top_k_for_users(model: ALSModel, users: DataFrame, k: int = 20) -> DataFrame:
-    """``(user_id, recommendations)``: one row per distinct trained user, k ``(movie_id, score)`` structs.
-
-    Uses MLlib's blocked recommender; among equal scores the choice is MLlib's.
-    """
-    # Ids outside 32 bits were never trained; they get no row, like any untrained user.
-    requested = users.where(_in_int32(USER)).select(F.col(USER).cast("int").alias(USER)).distinct()
-    recs = model.recommendForUserSubset(requested, k)
-    as_struct = F.transform(
-        F.col("recommendations"),
-        lambda r: F.struct(r[MOVIE].cast("long").alias(MOVIE), r[RATING].alias("score")),
-    )
-    return recs.select(F.col(USER).cast("long").alias(USER), as_struct.alias("recommendations"))
+    """``(user_id, recommendations)``: one row per distinct trained user, k ``(movie_id, score)`` structs, best first."""
+    lists = recommend_for(model, users, k).groupBy(USER).agg(F.array_sort(F.collect_list(F.struct("rank", MOVIE, "score"))).alias("ranked"))
+    as_struct = F.transform("ranked", lambda r: F.struct(r[MOVIE].alias(MOVIE), r["score"].alias("score")))
+    return lists.select(USER, as_struct.alias("recommendations"))
 
 
 def flatten_recommendations(nested: DataFrame) -> DataFrame:
@@ -240,8 +231,7 @@ def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
         if users.empty or movies.empty:
             return empty
         user_ids = users[USER].to_numpy(dtype=np.int64)
-        order = np.argsort(movies[MOVIE].to_numpy(dtype=np.int64), kind="stable")
-        movie_ids = movies[MOVIE].to_numpy(dtype=np.int64)[order]
+        movie_ids = movies[MOVIE].to_numpy(dtype=np.int64)
         u_all = np.vstack(users["features"].to_numpy()).astype(np.float32)
         m = np.vstack(movies["features"].to_numpy()).astype(np.float32)
         # No score exceeds the product of the two vectors' lengths. Long vectors come first, so that
@@ -254,7 +244,7 @@ def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
         # A chunk of users meets a slice of movies at a time, so memory stays at one such block of scores.
         for start in range(0, len(user_ids), chunk_users):
             u = u_all[start : start + chunk_users]
-            best, top = np.empty((len(u), 0), np.int64), np.empty((len(u), 0), np.float32)
+            best, top = np.zeros((len(u), k), np.int64), np.full((len(u), k), -np.inf, np.float32)
             for at in range(0, len(movie_ids), chunk_movies):
                 ids = movie_ids[at : at + chunk_movies]
                 if at == 0:

@@ -338,3 +338,26 @@ def test_ratings_are_divided_by_their_usual_size_if_the_solver_fails_on_the_larg
     assert tried == pytest.approx([0.01 / 2e5, 0.01 / unit])
     assert model.userFactors.count() == 20
 
+
+def test_top_lists_skip_only_movies_that_cannot_enter(spark):
+    draw = np.random.default_rng(4)
+    u, m = draw.normal(size=(40, 3)), draw.normal(size=(300, 3)) * draw.exponential(size=(300, 1))
+    u[0], m[7], m[8:12] = 0, np.nan, m[12]  # a user without leanings, a broken vector, equal scores
+    users = pd.DataFrame({"user_id": range(40), "features": list(u.astype(np.float32))})
+    movies = pd.DataFrame({"movie_id": range(300), "features": list(m.astype(np.float32))})
+    found = rec._block_top_k(5, 16, 10)(users, movies)
+    scores = u.astype(np.float32) @ m.astype(np.float32).T
+    for user, row in enumerate(scores):
+        want = sorted((-s, i) for i, s in enumerate(row) if np.isfinite(s))[:5]
+        got = found[found.user_id == user]
+        assert list(got.score) == pytest.approx([-s for s, _ in want], rel=1e-5, abs=1e-6)
+        assert set(got.movie_id) == {i for _, i in want}
+
+
+def test_nested_lists_break_ties_by_movie_id(spark):
+    class Model:
+        userFactors = spark.createDataFrame([(1, [1.0])], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(i, [1.0 + i // 30]) for i in range(40, 0, -1)], "id int, features array<float>")
+
+    lists = rec.top_k_for_users(Model, spark.createDataFrame([(1,), (1,), (2,)], "user_id long"), k=15).collect()
+    assert [(r.user_id, [x.movie_id for x in r.recommendations]) for r in lists] == [(1, [*range(30, 41), 1, 2, 3, 4])]
