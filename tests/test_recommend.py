@@ -339,6 +339,23 @@ def test_ratings_are_divided_by_their_usual_size_if_the_solver_fails_on_the_larg
     assert model.userFactors.count() == 20
 
 
+def test_folds_are_fitted_one_at_a_time(spark, sf0001, monkeypatch):
+    running, most, train = [], [], rec.train_als
+
+    def watched(rows, **settings):
+        running.append(1)
+        most.append(len(running))
+        try:
+            return train(rows, **settings)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(rec, "train_als", watched)
+    monkeypatch.setattr(R, "ALS_SETTINGS", R.ALS_SETTINGS | {"seed": 7})  # no model of these folds is saved yet
+    assert R.als_five_fold_rmse(spark, sf0001).count() == 5
+    assert most == [1] * 5
+
+
 def test_top_lists_skip_only_movies_that_cannot_enter(spark):
     draw = np.random.default_rng(4)
     u, m = draw.normal(size=(40, 3)), draw.normal(size=(300, 3)) * draw.exponential(size=(300, 1))
