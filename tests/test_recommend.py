@@ -140,6 +140,16 @@ def test_candidate_pairs_sql(spark, request, which):
     assert rows_of(R.candidate_pairs(spark, data_dir)) == oracle_rows(data_dir, R.CANDIDATE_PAIRS_SQL)
 
 
+def test_candidate_pairs_take_little_room(spark, tmp_path):
+    """Over several blocks and tiles each pair comes once, and the written pairs take under a byte each."""
+    users, movies = spark.range(7, 3007).withColumnRenamed("id", "user_id"), spark.range(1000).withColumnRenamed("id", "movie_id")
+    rec.candidate_pairs(users.union(users), movies, users_per_block=1000, movies_per_tile=300).write.parquet(str(tmp_path / "pairs"))
+    pairs = spark.read.parquet(str(tmp_path / "pairs"))
+    assert pairs.count() == pairs.distinct().count() == 3_000_000
+    assert pairs.join(users, "user_id").join(movies, "movie_id").count() == 3_000_000
+    assert sum(file.stat().st_size for file in (tmp_path / "pairs").glob("*.parquet")) < 3_000_000
+
+
 def test_score_pairs_keep_every_request(spark, sf0001):
     requests = spark.read.parquet(f"{sf0001}/score_requests.parquet").count()
     assert R.score_pairs(spark, sf0001).count() == requests
