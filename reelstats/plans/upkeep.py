@@ -125,22 +125,36 @@ def merge_duplicate_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_duplicate_movies(*tables, new_output_dir(spark, "merged_movies"))
 
 
-def starter_movies(valid: DataFrame, out_dir: str, k: int = 20, enough: int = 3) -> DataFrame:
+def starter_movies(valid: DataFrame, out_dir: str, k: int = 20, enough: int = 3, first_candidates: int = 1000) -> DataFrame:
     """``(rank, movie_id, n_helped, n_ready)``: up to k movies of which many users have rated ``enough``.
 
     Each choice is the movie that most users have rated who lack some of their ``enough`` movies;
-    ties go to the smallest id. Every choice is one pass over the users' sets of movies, which
-    are counted where they lie; only the winner comes back.
+    ties go to the smallest id. A movie never has more such users than ratings, so users' sets hold only
+    movies with more ratings than a limit. A choice with more users than that limit is the best of all
+    movies; where there is none, the sets are built again with a lower limit, at last with every movie.
     """
-    rated = save_table(valid.groupBy(USER).agg(F.collect_set(MOVIE).alias("rated")), f"{out_dir}/rated")
+    counts = save_table(ops.movie_counts(valid), f"{out_dir}/counts")
+    most_rated = counts.orderBy(F.col("n_ratings").desc()).limit(first_candidates + 1)
+    n, least = most_rated.agg(F.count(F.lit(1)), F.min("n_ratings")).first()
+    limit = least if n > first_candidates else 0
     chosen: list[tuple[int, int]] = []
 
+    def sets() -> DataFrame:
+        candidates = _id_table(counts.where(F.col("n_ratings") > limit).select(MOVIE), f"{out_dir}/above_{limit}")
+        rated = valid.join(candidates, MOVIE, "left_semi").groupBy(USER).agg(F.collect_set(MOVIE).alias("rated"))
+        return save_table(rated, f"{out_dir}/rated_above_{limit}")
+
     def known() -> Column:
         return F.array_intersect(F.array(*[F.lit(m) for m, _ in chosen]).cast("array<bigint>"), "rated")
 
+    rated = sets()
     while len(chosen) < k:
         votes = rated.where(F.size(known()) < enough).select(F.explode(F.array_except("rated", known())).alias(MOVIE))
         best = votes.groupBy(MOVIE).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), MOVIE).first()
+        if limit and (best is None or best["n"] <= limit):  # another movie may have as many
+            limit = best["n"] // 2 if best else 0
+            rated = sets()
+            continue
         if best is None:
             break
         chosen.append((best[MOVIE], best["n"]))

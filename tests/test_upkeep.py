@@ -66,3 +66,9 @@ def test_starter_movies_end_when_nobody_can_be_helped(spark, tmp_path):
     valid = spark.createDataFrame([(1, 5), (1, 6), (2, 5)], "user_id long, movie_id long")
     assert rows_of(upkeep.starter_movies(valid, str(tmp_path / "a"))) == [(1, 5, 2, 0), (2, 6, 1, 0)]
     assert upkeep.starter_movies(valid.limit(0), str(tmp_path / "b")).count() == 0
+
+
+def test_starter_movies_beyond_the_most_rated_ones(spark, sf0001, tmp_path):
+    valid = reports.finite_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet"))
+    every, few, one = (rows_of(upkeep.starter_movies(valid, str(tmp_path / f"{n}"), k=8, first_candidates=n)) for n in (10**6, 5, 1))
+    assert every == few == one != []
