@@ -15,7 +15,9 @@ rated). This module adds what the recommender jobs need around it:
   task that scores a chunk of users against a slice of movies at a time and
   keeps each user's k best so far; a window then keeps the k best per user
   over that user's blocks. No row per (user, movie) pair is ever
-  materialised, and no task holds more than one block pair.
+  materialised, and no task holds more than one block pair. In a large
+  catalogue the movies with the longest vectors go first, and only users whose
+  list a shorter one could still enter meet the others.
 * ``top_k_for_users`` returns the same lists as one nested row per user.
 """
 
@@ -36,6 +38,7 @@ from reelstats.session import ensure_checkpoint_dir, ship_library
 
 USERS_PER_BLOCK = 32_768
 MOVIES_PER_BLOCK = 262_144
+LONGEST_MOVIES = 32_768
 SCORE_CHUNK_USERS = 512
 SCORE_CHUNK_MOVIES = 4096
 SCORED_SCHEMA = f"{USER} long, {MOVIE} long, score float"
@@ -232,7 +235,12 @@ def _merge_better(best: np.ndarray, top: np.ndarray, rows: np.ndarray, ids: np.n
     best[changed], top[changed] = ids[at], scores[at]
 
 
-def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
+def _block_top_k(k: int, chunk_users: int, chunk_movies: int, longest: bool = False):
+    """Scores a block of users against a block of movies.
+
+    With ``longest`` there are more movies, none with a longer vector than these. A user whose list
+    one of them could still enter then gets a single row without a score in place of the list.
+    """
     empty = pd.DataFrame(
         {USER: pd.Series(dtype="int64"), MOVIE: pd.Series(dtype="int64"), "score": pd.Series(dtype="float32")}
     )
@@ -271,6 +279,10 @@ def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
                 usable = np.isfinite(scores)
                 _merge_better(best, top, rows[usable], found[usable], scores[usable])
             keep = np.isfinite(top)
+            if longest:
+                undecided = ~(reach[start : start + chunk_users] * lengths[-1] < top[:, -1])
+                top[undecided, 0] = np.nan
+                keep[undecided] = np.arange(k) == 0
             parts.append(
                 pd.DataFrame(
                     {
@@ -285,6 +297,32 @@ def _block_top_k(k: int, chunk_users: int, chunk_movies: int):
     return score_block
 
 
+def _best_by_block(
+    user_vecs: DataFrame, n_users: int, users_per_block: int | None, movie_vecs: DataFrame, n_movies: int, movies_per_block: int, score_block
+) -> DataFrame:
+    """``(user_id, movie_id, score)``: what ``score_block`` finds for every block of users and block of movies."""
+    mb = _block_count(n_movies, movies_per_block)
+    if users_per_block is None:
+        tasks_per_movie_block = _block_count(user_vecs.sparkSession.sparkContext.defaultParallelism, mb)
+        users_per_block = min(USERS_PER_BLOCK, _block_count(n_users, tasks_per_movie_block))
+    ub = _block_count(n_users, users_per_block)
+    # Both sides must carry the block keys with the same type (int), or the
+    # cogroup hashes them differently and block pairs never meet.
+    users = user_vecs.select(
+        USER,
+        "features",
+        F.pmod(F.xxhash64(USER), F.lit(ub)).cast("int").alias("ub"),
+        F.explode(F.sequence(F.lit(0), F.lit(mb - 1))).alias("mb"),
+    )
+    movies = movie_vecs.select(
+        MOVIE,
+        "features",
+        F.pmod(F.xxhash64(MOVIE), F.lit(mb)).cast("int").alias("mb"),
+        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ub"),
+    )
+    return users.groupBy("ub", "mb").cogroup(movies.groupBy("ub", "mb")).applyInPandas(score_block, schema=SCORED_SCHEMA)
+
+
 def recommend(
     user_vecs: DataFrame,
     movie_vecs: DataFrame,
@@ -293,12 +331,16 @@ def recommend(
     movies_per_block: int = MOVIES_PER_BLOCK,
     chunk_users: int = SCORE_CHUNK_USERS,
     chunk_movies: int = SCORE_CHUNK_MOVIES,
+    longest_movies: int = LONGEST_MOVIES,
 ) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: each user's k best movies, ties by movie id.
 
     ``user_vecs`` and ``movie_vecs`` are ``(user_id | movie_id, features)``
     tables, already restricted to the users to serve and the eligible movies.
 
+    No score exceeds the product of the two vectors' lengths. So all users first meet the
+    ``longest_movies`` longest vectors, which settle most lists; the other users then meet all movies.
+
     Users are copied once per block of movies and movies once per block of users, so blocks are
     large: by default ``USERS_PER_BLOCK`` users, or fewer where that would leave cores idle.
     """
@@ -310,29 +352,21 @@ def recommend(
     if n_users == 0 or n_movies == 0:
         return spark.createDataFrame([], f"{USER} long, rank int, {MOVIE} long, score float")
     ship_library(spark)
-    if users_per_block is None:
-        users_per_block = min(USERS_PER_BLOCK, _block_count(n_users, spark.sparkContext.defaultParallelism))
-    ub = _block_count(n_users, users_per_block)
-    mb = _block_count(n_movies, movies_per_block)
-    # Both sides must carry the block keys with the same type (int), or the
-    # cogroup hashes them differently and block pairs never meet.
-    users = user_vecs.select(
-        USER,
-        "features",
-        F.pmod(F.xxhash64(USER), F.lit(ub)).cast("int").alias("ub"),
-        F.explode(F.sequence(F.lit(0), F.lit(mb - 1))).alias("mb"),
-    )
-    movies = movie_vecs.select(
-        MOVIE,
-        "features",
-        F.pmod(F.xxhash64(MOVIE), F.lit(mb)).cast("int").alias("mb"),
-        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ub"),
-    )
-    partial = (
-        users.groupBy("ub", "mb")
-        .cogroup(movies.groupBy("ub", "mb"))
-        .applyInPandas(_block_top_k(k, chunk_users, chunk_movies), schema=SCORED_SCHEMA)
-    )
+    settled = None
+    if n_movies > longest_movies:
+        ensure_checkpoint_dir(spark)
+        squares = F.transform("features", lambda x: x.cast("double") * x)
+        lengths = movie_vecs.withColumn("squared", F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+        longest = lengths.orderBy(F.col("squared").desc(), MOVIE).limit(longest_movies)
+        score_block = _block_top_k(k, chunk_users, chunk_movies, longest=True)
+        found = _best_by_block(user_vecs, n_users, users_per_block, longest, longest_movies, longest_movies, score_block).checkpoint()
+        settled, undecided = found.where(F.col("score").isNotNull()), found.where(F.col("score").isNull()).select(USER)
+        n_users, user_vecs = undecided.count(), user_vecs.join(undecided, USER, "left_semi")
+    partial = settled
+    if n_users:
+        score_block = _block_top_k(k, chunk_users, chunk_movies)
+        partial = _best_by_block(user_vecs, n_users, users_per_block, movie_vecs, n_movies, movies_per_block, score_block)
+        partial = partial if settled is None else partial.unionByName(settled)
     best = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(MOVIE))
     return (
         partial.withColumn("rank", F.row_number().over(best))

@@ -388,3 +388,20 @@ def test_nested_lists_break_ties_by_movie_id(spark):
 
     lists = rec.top_k_for_users(Model, spark.createDataFrame([(1,), (1,), (2,)], "user_id long"), k=15).collect()
     assert [(r.user_id, [x.movie_id for x in r.recommendations]) for r in lists] == [(1, [*range(30, 41), 1, 2, 3, 4])]
+
+
+def test_longest_vectors_settle_most_lists(spark, monkeypatch):
+    """Made-up vectors: lists equal brute force, and only users whom the longest can't settle meet all movies."""
+    rng = np.random.default_rng(11)
+    users = {u: rng.integers(-3, 4, 3).astype(float) for u in range(1, 80)} | {80: np.zeros(3)}
+    movies = {m: rng.integers(-2, 3, 3) * (9.0 if m % 10 == 0 else 1.0) for m in range(1, 1001)}
+    met, by_block = [], rec._best_by_block
+    monkeypatch.setattr(rec, "_best_by_block", lambda *args: met.append((args[1], args[4])) or by_block(*args))
+    u, m = (_vectors(spark, name, [(i, v.tolist()) for i, v in side.items()]) for name, side in (("user_id", users), ("movie_id", movies)))
+    got = rec.recommend(u, m, k=5, movies_per_block=300, longest_movies=100).collect()
+    want = []
+    for user, vector in users.items():
+        best = sorted((-float(vector @ movie), i) for i, movie in movies.items())[:5]
+        want += [(user, place, i, -score) for place, (score, i) in enumerate(best, 1)]
+    assert sorted(tuple(r)[:4] for r in got) == sorted(want)
+    assert met[0] == (80, 100) and met[1][1] == 1000 and 1 <= met[1][0] < 40
