@@ -71,7 +71,7 @@ def train_als(
     reg_param: float = 0.01,
     seed: int = 42,
     num_blocks: int | None = None,
-    checkpoint_interval: int = 10,
+    checkpoint_interval: int | None = None,
 ) -> ALSModel:
     """Train explicit-feedback ALS on all valid rows (repeats count).
 
@@ -80,7 +80,12 @@ def train_als(
     The training rows are kept in memory and on disk while ALS iterates;
     factor checkpoints every ``checkpoint_interval`` iterations go to the shared
     checkpoint folder, which bounds the lineage a lost executor has to replay.
+    By default it is at most 10 and such that the last iteration's movie factors are
+    among them. Else they are computed once more at the end, in tasks that read their
+    block of ratings twice.
     """
+    if checkpoint_interval is None:
+        checkpoint_interval = max(n for n in range(1, 11) if (max_iter - 1) % n == 0)
     ensure_checkpoint_dir(valid.sparkSession)
     if num_blocks is None:
         num_blocks = max(10, valid.sparkSession.sparkContext.defaultParallelism)

@@ -405,3 +405,9 @@ def test_longest_vectors_settle_most_lists(spark, monkeypatch):
         want += [(user, place, i, -score) for place, (score, i) in enumerate(best, 1)]
     assert sorted(tuple(r)[:4] for r in got) == sorted(want)
     assert met[0] == (80, 100) and met[1][1] == 1000 and 1 <= met[1][0] < 40
+
+
+def test_last_movie_factors_are_not_computed_twice(spark, sf0001):
+    model = rec.train_als(R.valid_ratings(spark, sf0001), max_iter=5)
+    lineage = model.itemFactors._jdf.queryExecution().toRdd().toDebugString()
+    assert "ReliableCheckpointRDD" in lineage and "flatMap at ALS" not in lineage
